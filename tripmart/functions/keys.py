@@ -24,7 +24,7 @@ def timestamp_text(ts: Column) -> Column:
 def amount_text(c: Column) -> Column:
     """Fixed point with exactly six decimals, rounded half away from zero."""
     as_decimal = c.try_cast("decimal(38,6)").cast("string")
-    return F.coalesce(as_decimal, F.format_string("%.6f", c))
+    return F.when(c.isNotNull(), F.coalesce(as_decimal, F.format_string("%.6f", c)))
 
 
 def key_text(parts: list[tuple[Column, str]]) -> Column:
