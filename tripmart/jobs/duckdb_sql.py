@@ -328,3 +328,117 @@ ACCEPTED_VALUE_VIOLATIONS_SQL = _with(
         if k == "accepted_values"
     )
 )
+
+
+# --- profiles ------------------------------------------------------------------------------
+
+_TRIP_TABLES = ("trips_jan", "trips_feb")
+_JAN_NUMERIC = (
+    "VendorID", "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+)
+_FEB_NUMERIC = _JAN_NUMERIC[:-1] + ("airport_fee",)
+_TIMESTAMPS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def _numeric_long(table: str, cols) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+        f"CASE WHEN {_isnan(c)} THEN NULL ELSE CAST({c} AS DOUBLE) END AS v FROM {table}"
+        for c in cols
+    )
+
+
+_ZONE_TYPED = f"SELECT CAST({_tok('LocationID')} AS BIGINT) AS LocationID, {_tok('Borough')} AS Borough, {_tok('Zone')} AS Zone, {_tok('service_zone')} AS service_zone FROM zone_lookup"
+
+NUMERIC_PROFILE_SQL = f"""WITH long AS (
+  {_numeric_long("trips_jan", _JAN_NUMERIC)}
+  UNION ALL {_numeric_long("trips_feb", _FEB_NUMERIC)}
+  UNION ALL SELECT 'zone_lookup', 'LocationID', CAST(LocationID AS DOUBLE) FROM ({_ZONE_TYPED})
+)
+SELECT table_name, column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long GROUP BY table_name, column_name"""
+
+TIMESTAMP_PROFILE_SQL = "WITH long AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, epoch_us({c}) AS v FROM {t}"
+    for t in _TRIP_TABLES
+    for c in _TIMESTAMPS
+) + """)
+SELECT table_name, column_name, count(v) AS count,
+       make_timestamp(CAST(sum(CAST(v AS HUGEINT)) // count(v) AS BIGINT)) AS mean,
+       make_timestamp(min(v)) AS min,
+       make_timestamp(CAST(floor(quantile_cont(v, 0.25)) AS BIGINT)) AS p25,
+       make_timestamp(CAST(floor(quantile_cont(v, 0.5)) AS BIGINT)) AS p50,
+       make_timestamp(CAST(floor(quantile_cont(v, 0.75)) AS BIGINT)) AS p75,
+       make_timestamp(max(v)) AS max
+FROM long GROUP BY table_name, column_name"""
+
+_TEXT_COLUMNS = (
+    ("trips_jan", "store_and_fwd_flag", "SELECT * FROM trips_jan"),
+    ("trips_feb", "store_and_fwd_flag", "SELECT * FROM trips_feb"),
+    ("zone_lookup", "Borough", _ZONE_TYPED),
+    ("zone_lookup", "Zone", _ZONE_TYPED),
+    ("zone_lookup", "service_zone", _ZONE_TYPED),
+)
+
+CATEGORICAL_PROFILE_SQL = "WITH cols AS (SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', '{c}')" for t, c, _ in _TEXT_COLUMNS
+) + ") AS c(table_name, column_name)), long AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS v FROM ({src}) WHERE {c} IS NOT NULL"
+    for t, c, src in _TEXT_COLUMNS
+) + """), counted AS (
+  SELECT table_name, column_name, v, count(*) AS n FROM long GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY n DESC, v) AS r FROM counted
+), summary AS (
+  SELECT table_name, column_name, sum(n) AS count, count(*) AS distinct_count,
+         max(CASE WHEN r = 1 THEN v END) AS top, max(n) AS freq
+  FROM ranked GROUP BY table_name, column_name
+)
+SELECT c.table_name, c.column_name, CAST(coalesce(s.count, 0) AS BIGINT) AS count,
+       CAST(coalesce(s.distinct_count, 0) AS BIGINT) AS distinct_count, s.top, s.freq
+FROM cols c LEFT JOIN summary s USING (table_name, column_name)"""
+
+
+def _null_counts(table: str, src: str, cols_types) -> str:
+    parts = []
+    for c, kind in cols_types:
+        cond = f"{c} IS NULL OR {_isnan(c)}" if kind == "double" else f"{c} IS NULL"
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS null_count FROM ({src})")
+    return " UNION ALL ".join(parts)
+
+
+def _trip_cols(feb: bool):
+    out = []
+    for n, t in RAW_TRIP_FIELDS:
+        name = "airport_fee" if (feb and n == "Airport_fee") else n
+        kind = t.simpleString()
+        if feb and n in ("passenger_count", "RatecodeID"):
+            kind = "double"
+        out.append((name, kind))
+    return out
+
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    [
+        _null_counts("trips_jan", "SELECT * FROM trips_jan", _trip_cols(False)),
+        _null_counts("trips_feb", "SELECT * FROM trips_feb", _trip_cols(True)),
+        _null_counts(
+            "zone_lookup",
+            _ZONE_TYPED,
+            [("LocationID", "bigint"), ("Borough", "string"), ("Zone", "string"), ("service_zone", "string")],
+        ),
+    ]
+)
+
+SHAPE_SQL = (
+    "SELECT 'trips_jan' AS table_name, count(*) AS row_count, 19 AS column_count FROM trips_jan "
+    "UNION ALL SELECT 'trips_feb', count(*), 19 FROM trips_feb "
+    "UNION ALL SELECT 'zone_lookup', count(*), 4 FROM zone_lookup"
+)
+
+PREVIEW_SQL = (
+    "SELECT CAST(row_number() OVER () - 1 AS INTEGER) AS row_index, * FROM trips_jan LIMIT 3"
+)
