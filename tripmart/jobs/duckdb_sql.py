@@ -442,3 +442,94 @@ SHAPE_SQL = (
 PREVIEW_SQL = (
     "SELECT CAST(row_number() OVER () - 1 AS INTEGER) AS row_index, * FROM trips_jan LIMIT 3"
 )
+
+
+# --- schemas, notices and the lookup file ----------------------------------------------------
+
+_DUCK_TYPES = (
+    "CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END"
+)
+
+
+def _inferred(c: str) -> str:
+    v = _tok(c)
+    return (
+        f"(SELECT CASE WHEN count({v}) = 0 THEN 'string' "
+        f"WHEN bool_and({v} IS NULL OR (regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL)) THEN 'bigint' "
+        f"WHEN bool_and({v} IS NULL OR TRY_CAST({v} AS DOUBLE) IS NOT NULL) THEN 'double' ELSE 'string' END FROM zone_lookup)"
+    )
+
+
+_TYPES_CTE = f"""types AS (
+  SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name, {_DUCK_TYPES} AS data_type
+  FROM information_schema.columns WHERE table_name IN ('trips_jan', 'trips_feb')
+  UNION ALL
+  SELECT 'zone_lookup', CAST(ordinal_position AS INTEGER), column_name,
+         CASE column_name WHEN 'LocationID' THEN {_inferred('LocationID')} WHEN 'Borough' THEN {_inferred('Borough')}
+              WHEN 'Zone' THEN {_inferred('Zone')} ELSE {_inferred('service_zone')} END
+  FROM information_schema.columns WHERE table_name = 'zone_lookup'
+)"""
+
+COLUMN_TYPES_SQL = f"WITH {_TYPES_CTE} SELECT * FROM types"
+UPPER_NAMES_SQL = f"WITH {_TYPES_CTE} SELECT table_name, position, column_name, upper(column_name) AS upper_name FROM types"
+DIRECTORY_PROFILE_SQL = (
+    f"WITH {_TYPES_CTE}, shape AS ({SHAPE_SQL}), nulls AS ({NULL_COUNTS_SQL}) "
+    "SELECT t.table_name, t.position, t.column_name, t.data_type, s.row_count, n.null_count "
+    "FROM types t JOIN shape s USING (table_name) JOIN nulls n USING (table_name, column_name)"
+)
+
+_RAW_TARGETS = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{n}', '{t.simpleString()}')" for n, t in RAW_TRIP_FIELDS
+) + ") AS r(column_name, target_type)"
+
+SCHEMA_DRIFT_SQL = f"""WITH targets AS ({_RAW_TARGETS}),
+files AS (SELECT table_name || '.parquet' AS file_name, column_name, {_DUCK_TYPES} AS file_type
+          FROM information_schema.columns WHERE table_name IN ('trips_jan', 'trips_feb')),
+names AS (SELECT DISTINCT file_name FROM files)
+SELECT n.file_name, t.column_name, f.column_name AS file_column, f.file_type, t.target_type,
+       (f.column_name IS NULL OR f.column_name <> t.column_name OR f.file_type <> t.target_type) AS drift
+FROM names n CROSS JOIN targets t
+LEFT JOIN files f ON f.file_name = n.file_name AND lower(f.column_name) = lower(t.column_name)"""
+
+ZONE_CSV_SQL = (
+    f"SELECT CAST({_tok('LocationID')} AS BIGINT) AS LocationID, {_tok('Borough')} AS Borough, "
+    f"{_tok('Zone')} AS Zone, {_tok('service_zone')} AS service_zone FROM zone_lookup"
+)
+
+_FOLDER = "regexp_extract(path, '^(.*)/[^/]*$', 1)"
+_NAME = "regexp_extract(path, '([^/]*)$', 1)"
+_IN_BATCH = f"regexp_full_match({_FOLDER}, '/landing/taxi/batch_[0-9a-fA-F]+')"
+
+SOURCE_INVENTORY_SQL = f"""SELECT {_FOLDER} AS folder, {_NAME} AS file_name, arg_max_null(size_bytes, (noticed_at, notice_id)) / 1000000 AS size_mb
+FROM landing_files
+WHERE {_IN_BATCH} AND (ends_with({_NAME}, '.parquet') OR ends_with({_NAME}, '.csv'))
+GROUP BY path"""
+
+READERS_SQL = """SELECT DISTINCT path, CASE WHEN ends_with(path, '.parquet') THEN 'parquet'
+  WHEN ends_with(path, '.csv') THEN 'csv' END AS reader FROM landing_files"""
+
+INGESTED_FILES_SQL = f"""SELECT path, arg_min_null(notice_id, (noticed_at, notice_id)) AS notice_id,
+  min(noticed_at) AS noticed_at, arg_min_null(size_bytes, (noticed_at, notice_id)) AS size_bytes
+FROM landing_files
+WHERE {_IN_BATCH} AND ends_with({_NAME}, '.parquet') AND NOT starts_with({_NAME}, '_') AND NOT starts_with({_NAME}, '.')
+GROUP BY path"""
+
+MART_COUNTS_SQL = _with(
+    "SELECT 'raw_trips' AS table_name, count(*) AS row_count FROM raw UNION ALL "
+    "SELECT 'raw_zones', count(*) FROM raw_zones UNION ALL SELECT 'fct_trips', count(*) FROM fact UNION ALL "
+    "SELECT 'dim_zones', count(*) FROM stg_zones"
+)
+VIEW_COUNTS_SQL = _with(
+    "SELECT 'stg_yellow_trips' AS view_name, count(*) AS row_count FROM staged UNION ALL "
+    "SELECT 'stg_taxi_zones', count(*) FROM stg_zones UNION ALL SELECT 'int_trips_with_zones', count(*) FROM enriched"
+)
+REPORT_COUNTS_SQL = _with(
+    "SELECT 'weekly_trip_volume' AS report_name, count(DISTINCT CAST(date_trunc('week', CAST(pickup_datetime AS DATE)) AS DATE)) "
+    "+ max(CASE WHEN pickup_datetime IS NULL THEN 1 ELSE 0 END) AS row_count FROM fact UNION ALL "
+    "SELECT 'revenue_by_borough', count(DISTINCT pickup_borough) FROM fact UNION ALL "
+    "SELECT 'avg_fare_by_payment_type', count(DISTINCT payment_type) + max(CASE WHEN payment_type IS NULL THEN 1 ELSE 0 END) FROM fact UNION ALL "
+    "SELECT 'headline_totals', 1 UNION ALL "
+    "SELECT 'borough_revenue_share', count(DISTINCT pickup_borough) FROM fact UNION ALL "
+    "SELECT 'top_pickup_zones', least(10, count(DISTINCT pickup_zone)) FROM fact"
+)

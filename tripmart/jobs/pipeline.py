@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import month_start, trip_duration_minutes as duration
 from tripmart.functions.keys import trip_id
 from tripmart.functions.nulls import normalize_nulls as normalize_nulls_df
-from tripmart.jobs.layout import Layout, raw_trips, raw_zones, staged_trips, staged_zones
+from tripmart.jobs.layout import Layout, raw_trips, raw_zones, staged_trips, staged_zones, zone_lookup_typed
 from tripmart.operators import dedup, validity
 from tripmart.operators.lookup import join_zone_role, zone_side_is_small
 from tripmart.plans import models
@@ -291,3 +291,8 @@ def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
     return outside.groupBy(F.col(SOURCE_FILE).alias("file_name"), month.alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
+
+
+def scan_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone lookup read as its CSV: missing tokens NULL, column types inferred."""
+    return zone_lookup_typed(spark, _layout(folder))

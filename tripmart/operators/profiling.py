@@ -19,7 +19,7 @@ from tripmart.functions.clock import micros_to_ntz, ntz_to_micros
 from tripmart.operators.quantiles import exact_quantiles, interpolate
 
 QUARTILES = (0.25, 0.5, 0.75)
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -110,7 +110,7 @@ def _long_values(tables: Mapping[str, DataFrame], kinds, cast: str, transform=No
     return _union(parts)
 
 
-def _wide_stats(tables: Mapping[str, DataFrame], kinds, stats) -> DataFrame:
+def wide_stats(tables: Mapping[str, DataFrame], kinds, stats) -> DataFrame:
     """One aggregation pass per table computing `stats(col)` for each selected column."""
     parts = []
     for name, df in tables.items():
@@ -145,8 +145,8 @@ def profile_numeric(tables: Mapping[str, DataFrame], buckets: int | None = None)
             ("max", F.max(d)),
         ]
 
-    base = _wide_stats(tables, _NUMERIC, stats)
-    values = _long_values(tables, _NUMERIC, "double")
+    base = wide_stats(tables, NUMERIC_TYPES, stats)
+    values = _long_values(tables, NUMERIC_TYPES, "double")
     kwargs = {"buckets": buckets} if buckets else {}
     q = exact_quantiles(values, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
     qcols = [
@@ -186,7 +186,7 @@ def profile_timestamps(tables: Mapping[str, DataFrame], buckets: int | None = No
             ("max", F.max(c)),
         ]
 
-    base = _wide_stats(tables, kinds, stats)
+    base = wide_stats(tables, kinds, stats)
     values = _long_values(tables, kinds, "bigint", transform=ntz_to_micros)
     kwargs = {"buckets": buckets} if buckets else {}
     q = exact_quantiles(values, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
