@@ -168,7 +168,11 @@ RANKED_DUPLICATES_SQL = _with(
     "PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, total_amount, tip_amount, payment_type, "
     "CAST(row_num AS INTEGER) AS row_num FROM ranked"
 )
-DEDUPLICATED_TRIPS_SQL = _with(f"SELECT {_RAW_COLS} FROM ranked WHERE row_num = 1")
+DEDUPLICATED_TRIPS_SQL = _with(
+    f"SELECT {_RAW_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY {_ORDER_NL}, "
+    "store_and_fwd_flag ASC NULLS LAST, improvement_surcharge ASC NULLS LAST, Airport_fee ASC NULLS LAST) AS rn "
+    "FROM valid) WHERE rn = 1"
+)
 STAGED_TRIPS_SQL = _with("SELECT * FROM staged")
 STAGED_ZONES_SQL = _with("SELECT * FROM stg_zones")
 ENRICHED_TRIPS_SQL = _with("SELECT * FROM enriched")

@@ -135,10 +135,15 @@ def rank_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select(*TRIP_KEY, "tip_amount", "payment_type", "row_num")
 
 
+# Raw columns outside the key and the survivor order break the remaining ties, so that
+# copies differing only there still give one repeatable survivor.
+RAW_TIE_BREAKERS = ["store_and_fwd_flag", "improvement_surcharge", "Airport_fee"]
+
+
 def deduplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid raw rows, one per trip key, all 19 raw columns."""
     valid = validity.filter_valid_trips(raw_trips(spark, _layout(folder)))
-    return dedup.deduplicate(valid, RAW_TRIP_KEY, RAW_SURVIVOR_ORDER)
+    return dedup.deduplicate(valid, RAW_TRIP_KEY, RAW_SURVIVOR_ORDER + RAW_TIE_BREAKERS)
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,24 +53,31 @@ def approx_profile_numeric(tables: Mapping[str, DataFrame], accuracy: int = QUAR
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null values of every column, in one aggregation pass."""
-    fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
+    """Estimated distinct non-null values of every column.
+
+    Each value is hashed (xxhash64) into a long (column, hash) form, and one
+    HyperLogLog++ sketch per column is built by a grouped aggregation: the sketch
+    buffers stay small and are merged map-side, instead of one very wide buffer
+    row holding every column's sketch.
+    """
+    structs = []
+    for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # -0.0 and 0.0 are one value
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-    one = df.agg(*aggs)
-    stacked = F.inline(
-        F.array(
-            *[
-                F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").cast("double").alias("approx_distinct"))
-                for i, f in enumerate(fields)
-            ]
+        structs.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.when(c.isNotNull(), F.xxhash64(c)).alias("h"),
+            )
         )
+    long = df.select(F.inline(F.array(*structs)))
+    sketched = long.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
+    # The column list comes from the schema; it keeps all-NULL columns, whose count is 0.
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+    return F.broadcast(names).join(sketched, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0.0)).alias("approx_distinct")
     )
-    return one.select(stacked)
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, support: float = 0.005) -> DataFrame:
