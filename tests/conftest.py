@@ -13,22 +13,22 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tripmart-tests-")
-    builder = (
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("tripmart-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "spark-warehouse"))
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
@@ -36,11 +36,7 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return data_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def mid_dir():
-    return data_dir("sf0.01")
+@pytest.fixture
+def scratch_dir():
+    """A fresh folder for files a test writes."""
+    return tempfile.mkdtemp(prefix="tripmart-case-")
