@@ -1,8 +1,10 @@
 """Streaming jobs: trip rows arrive as files; staged trips and reports stay current.
 
-Each job streams the folder's trip files to the end (trigger availableNow),
-then starts the same query again from its checkpoint to show that a restart
-neither loses nor repeats rows, and returns the maintained table.
+Each ``*_pass`` function processes whatever has arrived (trigger availableNow)
+from the progress and state kept under ``run`` and returns the maintained
+table; calling it again after new files land continues from there. The
+(spark, folder) jobs run a pass, then start again from the checkpoint to show
+that a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from tripmart.functions.money import to_cents
 from tripmart.functions.nulls import fill_unknown
 from tripmart.jobs.layout import Layout, staged_zones
 from tripmart.operators.checks import DECLARED_CHECKS, PAYMENT_CODES
+from tripmart.operators.lookup import zone_side_is_small
 from tripmart.plans.models import join_zones
 from tripmart.plans.warehouse import new_run_folder
-from tripmart.operators.lookup import zone_side_is_small
 from tripmart.schemas import SOURCE_FILE, STAGED_TRIP_COLUMNS, TRIP_KEY
 from tripmart.streaming.dedup import IMPROVED, NEW, best_copy_updates, changed_rows
 from tripmart.streaming.sinks import ChangeLogTable, RunningAggregate, run_to_completion
@@ -29,21 +31,26 @@ Handler = Callable[[DataFrame, int], None]
 
 
 def _sources(spark: SparkSession, layout: Layout) -> list[tuple[str, object]]:
+    """(file-name glob, physical schema) per trip file pattern of the layout."""
     return [(f.name, spark.read.parquet(layout.path(f.name)).schema) for f in layout.trip_files]
 
 
-def _stream_twice(
-    spark: SparkSession, layout: Layout, run: str, make: Callable[[DataFrame], DataFrame], handlers, mode="append"
-):
-    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
-        stream = make(trip_stream(spark, layout.folder, _sources(spark, layout)))
-        run_to_completion(stream, f"{run}/checkpoint", handlers, mode)
+def _run(
+    spark: SparkSession,
+    layout: Layout,
+    run: str,
+    make: Callable[[DataFrame], DataFrame],
+    handlers: list[Handler],
+    mode: str = "append",
+    max_files_per_trigger: int | None = None,
+) -> None:
+    stream = make(trip_stream(spark, layout.folder, _sources(spark, layout), max_files_per_trigger))
+    run_to_completion(stream, f"{run}/checkpoint", handlers, mode)
 
 
 def _new_trips(updates: DataFrame) -> DataFrame:
     """Staged rows of the trip keys seen for the first time in this batch."""
-    rows = changed_rows(updates)
-    return rows.where(F.col("change") == NEW)
+    return changed_rows(updates).where(F.col("change") == NEW)
 
 
 def _enriched(changes: DataFrame, zones: DataFrame, broadcast: bool) -> DataFrame:
@@ -51,27 +58,37 @@ def _enriched(changes: DataFrame, zones: DataFrame, broadcast: bool) -> DataFram
     return joined.withColumn("pickup_borough", fill_unknown(F.col("pickup_borough")))
 
 
-def stream_stage_trips(spark: SparkSession, folder: str) -> DataFrame:
-    layout = Layout(folder)
-    run = new_run_folder(spark, "stream-staging")
+def _zones(spark: SparkSession, layout: Layout):
+    zones = staged_zones(spark, layout)
+    return zones, zone_side_is_small(zones)
+
+
+# --- staged trips ----------------------------------------------------------------------------
+
+
+def staged_trips_pass(spark: SparkSession, layout: Layout, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert the staged trips by trip key from newly arrived rows."""
     staged = ChangeLogTable(spark, f"{run}/staged", TRIP_KEY, STAGED_TRIP_COLUMNS)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         staged.write(changed_rows(updates), batch_id)
 
-    _stream_twice(spark, layout, run, best_copy_updates, [handle], "update")
+    _run(spark, layout, run, best_copy_updates, [handle], "update", max_files_per_trigger)
     return staged.current()
 
 
-def _with_zones(spark: SparkSession, layout: Layout):
-    zones = staged_zones(spark, layout)
-    return zones, zone_side_is_small(zones)
+def stream_stage_trips(spark: SparkSession, folder: str) -> DataFrame:
+    layout, run = Layout(folder), new_run_folder(spark, "stream-staging")
+    staged_trips_pass(spark, layout, run)
+    return staged_trips_pass(spark, layout, run)
 
 
-def stream_weekly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
-    layout = Layout(folder)
-    run = new_run_folder(spark, "stream-weekly")
-    zones, small = _with_zones(spark, layout)
+# --- weekly volume and borough revenue -------------------------------------------------------
+
+
+def weekly_volume_pass(spark: SparkSession, layout: Layout, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Weekly fact-row counts; a late row updates its own week, however old."""
+    zones, small = _zones(spark, layout)
     weekly = RunningAggregate(spark, f"{run}/weekly", ["week_start"], ["trip_count"])
 
     def handle(updates: DataFrame, batch_id: int) -> None:
@@ -82,14 +99,19 @@ def stream_weekly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
         )
         weekly.apply(delta, batch_id)
 
-    _stream_twice(spark, layout, run, best_copy_updates, [handle], "update")
+    _run(spark, layout, run, best_copy_updates, [handle], "update", max_files_per_trigger)
     return weekly.current().where(F.col("trip_count") > 0)
 
 
-def stream_revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    layout = Layout(folder)
-    run = new_run_folder(spark, "stream-revenue")
-    zones, small = _with_zones(spark, layout)
+def stream_weekly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
+    layout, run = Layout(folder), new_run_folder(spark, "stream-weekly")
+    weekly_volume_pass(spark, layout, run)
+    return weekly_volume_pass(spark, layout, run)
+
+
+def borough_revenue_pass(spark: SparkSession, layout: Layout, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Exact revenue per pickup borough; a later duplicate never adds its amount again."""
+    zones, small = _zones(spark, layout)
     revenue = RunningAggregate(spark, f"{run}/revenue", ["pickup_borough"], ["rows", "priced", "cents"])
 
     def handle(updates: DataFrame, batch_id: int) -> None:
@@ -102,19 +124,27 @@ def stream_revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
         )
         revenue.apply(delta, batch_id)
 
-    _stream_twice(spark, layout, run, best_copy_updates, [handle], "update")
+    _run(spark, layout, run, best_copy_updates, [handle], "update", max_files_per_trigger)
     snap = revenue.current().where(F.col("rows") > 0)
     return snap.select("pickup_borough", F.when(F.col("priced") > 0, F.col("cents").cast("double")).alias("revenue"))
 
 
-def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    layout, run = Layout(folder), new_run_folder(spark, "stream-revenue")
+    borough_revenue_pass(spark, layout, run)
+    return borough_revenue_pass(spark, layout, run)
+
+
+# --- staged-trip checks ----------------------------------------------------------------------
+
+
+def quality_counts_pass(spark: SparkSession, layout: Layout, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Checks 1 to 5 (the staged-trip checks) kept current from signed changes.
 
-    The maintained table is keyed by payment_type (a handful of codes), carrying
-    the NULL counts of the other checked columns.
+    The maintained table is keyed by payment_type (a handful of codes) and carries
+    the NULL counts of the other checked columns. A survivor replaced by a better
+    copy is retracted: its row is looked up in the staged log kept alongside.
     """
-    layout = Layout(folder)
-    run = new_run_folder(spark, "stream-quality")
     counts = RunningAggregate(
         spark, f"{run}/counts", ["payment_type"], ["rows", "null_pickup", "null_distance", "null_fare"]
     )
@@ -122,7 +152,6 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         rows = changed_rows(updates)
-        # An improved survivor retracts the copy it replaces, looked up in the staged log.
         replaced = staged.before(rows.where(F.col("change") == IMPROVED), batch_id)
         staged.write(rows, batch_id)
         changes = rows.select(F.lit(1).alias("sign"), *STAGED_TRIP_COLUMNS)
@@ -141,8 +170,11 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
         )
         counts.apply(delta, batch_id)
 
-    _stream_twice(spark, layout, run, best_copy_updates, [handle], "update")
-    snap = counts.current().where(F.col("rows") > 0)
+    _run(spark, layout, run, best_copy_updates, [handle], "update", max_files_per_trigger)
+    return _staged_check_rows(counts.current().where(F.col("rows") > 0))
+
+
+def _staged_check_rows(snap: DataFrame) -> DataFrame:
     bad = F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(*PAYMENT_CODES)
     totals = snap.agg(
         F.coalesce(F.sum("null_pickup"), F.lit(0)).alias("c1"),
@@ -170,21 +202,33 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-def stream_load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip files land as a stream into the raw table; rows per file are kept current."""
-    layout = Layout(folder)
-    run = new_run_folder(spark, "stream-load")
+def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    layout, run = Layout(folder), new_run_folder(spark, "stream-quality")
+    quality_counts_pass(spark, layout, run)
+    return quality_counts_pass(spark, layout, run)
+
+
+# --- landing rows per file -------------------------------------------------------------------
+
+
+def load_counts_pass(spark: SparkSession, layout: Layout, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land new trip files in the raw table (one folder per micro-batch) and count rows per file."""
     counts = RunningAggregate(spark, f"{run}/counts", ["file_name"], ["row_count"])
     raw_root = f"{run}/raw_trips"
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{raw_root}/batch_id={batch_id}")
-        delta = rows.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(
+        landed = spark.read.parquet(f"{raw_root}/batch_id={batch_id}")
+        delta = landed.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(
             F.count(F.lit(1)).cast("bigint").alias("row_count")
         )
         counts.apply(delta, batch_id)
 
-    _stream_twice(spark, layout, run, lambda s: s, [handle])
+    _run(spark, layout, run, lambda s: s, [handle], "append", max_files_per_trigger)
     return counts.current()
 
 
+def stream_load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    layout, run = Layout(folder), new_run_folder(spark, "stream-load")
+    load_counts_pass(spark, layout, run)
+    return load_counts_pass(spark, layout, run)

@@ -30,10 +30,8 @@ def rank_intervals(values: DataFrame, keys: Sequence[str], value: str, buckets:
     keys = list(keys)
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
     splits = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx(value, splits, 10 * buckets).alias("__bounds"),
-        F.sum("__c").alias("n"),
-    )
+    sketch = F.percentile_approx(value, splits, 10 * buckets) if splits else F.array().cast(f"array<{_type(values, value)}>")
+    bounds = counts.groupBy(*keys).agg(sketch.alias("__bounds"), F.sum("__c").alias("n"))
     # One row per profiled column: its size is bounded by the number of columns.
     placed = counts.join(F.broadcast(bounds), keys).withColumn(
         "__bucket", F.size(F.filter("__bounds", lambda b: b <= F.col(value)))
@@ -49,6 +47,10 @@ def rank_intervals(values: DataFrame, keys: Sequence[str], value: str, buckets:
     return ranked.withColumn("__end", end).withColumn("__start", F.col("__end") - F.col("__c"))
 
 
+def _type(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
+
+
 def exact_quantiles(
     values: DataFrame,
     keys: Sequence[str],
