@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.sources.landing import first_notices, is_loadable_trip_file
+from tripmart.sources.landing import BATCH_FOLDER, first_notices, is_loadable_trip_file
 from tripmart.streaming.sinks import read_if_present
 
 TAKEN_COLUMNS = ["path", "notice_id", "noticed_at", "size_bytes"]
@@ -38,9 +38,9 @@ class FileLedger:
         return self.spark.read.parquet(self.root).select(*TAKEN_COLUMNS)
 
 
-def new_files(notices: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def new_files(notices: DataFrame, earlier: DataFrame | None, folder_pattern: str = BATCH_FOLDER) -> DataFrame:
     """First notices of eligible paths not taken before."""
-    eligible = notices.where(is_loadable_trip_file(F.col("path")))
+    eligible = notices.where(is_loadable_trip_file(F.col("path"), folder_pattern))
     firsts = first_notices(eligible).select(*TAKEN_COLUMNS)
     if earlier is None:
         return firsts
@@ -48,12 +48,17 @@ def new_files(notices: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
 
 def ingest_handler(
-    ledger: FileLedger, load: Callable[[DataFrame, int], None] | None = None
+    ledger: FileLedger,
+    load: Callable[[DataFrame, int], None] | None = None,
+    folder_pattern: str = BATCH_FOLDER,
 ) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch handler that records new files and hands them to the loader."""
+    """A foreachBatch handler that records new files and hands them to the loader.
+
+    ``folder_pattern`` is a regular expression the folder part of a path must match.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_files(batch, ledger.taken_before(batch_id))
+        fresh = new_files(batch, ledger.taken_before(batch_id), folder_pattern)
         ledger.record(fresh, batch_id)
         if load is not None:
             load(ledger.spark.read.parquet(f"{ledger.root}/batch_id={batch_id}"), batch_id)
