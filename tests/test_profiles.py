@@ -21,7 +21,7 @@ def test_quartile_example(spark):
     assert (row.p25, row.p50, row.p75) == (1.75, 2.5, 4.75)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 256])
+@pytest.mark.parametrize("buckets", [1, 3, 64])
 def test_exact_quantiles_match_pandas(spark, buckets):
     rng = random.Random(7)
     values = [rng.choice([rng.randint(-5, 5), rng.random() * 1e6, 0.0]) for _ in range(997)] + [3.0] * 300

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
 
 
 def rank_intervals(values: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -32,16 +32,32 @@ def rank_intervals(values: DataFrame, keys: Sequence[str], value: str, buckets:
     splits = [i / buckets for i in range(1, buckets)]
     sketch = F.percentile_approx(value, splits, 10 * buckets) if splits else F.array().cast(f"array<{_type(values, value)}>")
     bounds = counts.groupBy(*keys).agg(sketch.alias("__bounds"), F.sum("__c").alias("n"))
-    # One row per profiled column: its size is bounded by the number of columns.
-    placed = counts.join(F.broadcast(bounds), keys).withColumn(
-        "__bucket", F.size(F.filter("__bounds", lambda b: b <= F.col(value)))
+    # Value ranges as rows (key, bucket, lo, hi): range k holds lo <= v < hi, open at both ends.
+    # At most `buckets` rows per profiled column, so the table is broadcast.
+    k = F.col("__bucket")
+    ranges = bounds.select(
+        *keys, "n", F.explode(F.sequence(F.lit(0), F.size("__bounds"))).alias("__bucket"), "__bounds"
+    ).select(
+        *keys,
+        "n",
+        "__bucket",
+        F.when(k > 0, F.element_at("__bounds", k)).alias("__lo"),
+        F.when(k < F.size("__bounds"), F.element_at("__bounds", k + 1)).alias("__hi"),
     )
+    v = counts[value]
+    r = F.broadcast(ranges.select(*[F.col(c).alias(f"__r_{c}") for c in keys], "n", "__bucket", "__lo", "__hi"))
+    cond = None
+    for c in keys:
+        term = counts[c] == r[f"__r_{c}"]
+        cond = term if cond is None else cond & term
+    cond = cond & (r["__lo"].isNull() | (v >= r["__lo"])) & (r["__hi"].isNull() | (v < r["__hi"]))
+    placed = counts.join(r, cond).drop(*[f"__r_{c}" for c in keys], "__lo", "__hi")
     per_bucket = placed.groupBy(*keys, "__bucket").agg(F.sum("__c").alias("__bc"))
     offsets = per_bucket.withColumn(
         "__off", F.sum("__bc").over(Window.partitionBy(*keys).orderBy("__bucket")) - F.col("__bc")
     ).drop("__bc")
     # At most `buckets` rows per profiled column.
-    ranked = placed.drop("__bounds").join(F.broadcast(offsets), keys + ["__bucket"])
+    ranked = placed.join(F.broadcast(offsets), keys + ["__bucket"])
     within = Window.partitionBy(*keys, "__bucket").orderBy(value)
     end = F.col("__off") + F.sum("__c").over(within)
     return ranked.withColumn("__end", end).withColumn("__start", F.col("__end") - F.col("__c"))
