@@ -537,3 +537,13 @@ REPORT_COUNTS_SQL = _with(
     "SELECT 'borough_revenue_share', count(DISTINCT pickup_borough) FROM fact UNION ALL "
     "SELECT 'top_pickup_zones', least(10, count(DISTINCT pickup_zone)) FROM fact"
 )
+
+ZONE_CONFLICTS_SQL = _with(
+    "SELECT z.LocationID AS location_id, z.Borough AS borough, z.Zone AS zone, z.service_zone, r.listings "
+    "FROM raw_zones z JOIN (SELECT LocationID, count(*) AS listings FROM raw_zones WHERE LocationID IS NOT NULL "
+    "GROUP BY LocationID HAVING count(*) > 1) r USING (LocationID)"
+)
+HOURLY_PROFILE_SQL = _with(
+    "SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS pickup_weekday, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, "
+    "count(*) AS trip_count, CAST(sum(CAST(total_amount AS DECIMAL(28,2))) AS DOUBLE) AS revenue FROM fact GROUP BY 1, 2"
+)

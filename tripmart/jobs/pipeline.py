@@ -27,6 +27,7 @@ from tripmart.schemas import (
     TRIP_KEY,
 )
 from tripmart.sources.conform import schema_drift
+from tripmart.sources.zones import zone_conflicts
 
 RAW_TRIPS = "raw.yellow_trips"
 RAW_ZONES = "raw.taxi_zones"
@@ -301,3 +302,8 @@ def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
 def scan_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The zone lookup read as its CSV: missing tokens NULL, column types inferred."""
     return zone_lookup_typed(spark, _layout(folder))
+
+
+def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone ids listed more than once in the lookup, with each listing, to fix at the source."""
+    return zone_conflicts(raw_zones(spark, _layout(folder)))

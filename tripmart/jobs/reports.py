@@ -34,3 +34,7 @@ def borough_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_pickup_zones(_fact(spark, folder))
+
+
+def hourly_pickup_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_pickup_profile(_fact(spark, folder))

@@ -105,3 +105,24 @@ def conform_zones(cells: DataFrame) -> DataFrame:
             c = F.round(c.try_cast("double"), 0).try_cast("bigint")
         cols.append(c.alias(name))
     return cells.select(*cols)
+
+
+def zone_conflicts(raw_zones: DataFrame) -> DataFrame:
+    """Every listing of a zone id that the lookup lists more than once, with the number of listings.
+
+    Repeated ids are found with a grouped count (map-side combined) and their
+    listings are fetched with a join, so no id's rows are gathered in one task.
+    """
+    repeated = (
+        raw_zones.where(F.col("LocationID").isNotNull())
+        .groupBy("LocationID")
+        .agg(F.count(F.lit(1)).alias("listings"))
+        .where(F.col("listings") > 1)
+    )
+    return raw_zones.join(repeated, "LocationID").select(
+        F.col("LocationID").alias("location_id"),
+        F.col("Borough").alias("borough"),
+        F.col("Zone").alias("zone"),
+        "service_zone",
+        "listings",
+    )
