@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.conftest import data_dir
 from tripmart.jobs.layout import Layout, facts
-from tripmart.jobs.pipeline import load_raw_tables
+from tripmart.jobs.trips import load_raw_tables
 from tripmart.plans import models
 from tripmart.plans.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tripmart.jobs.layout import Layout
-from tripmart.jobs.pipeline import load_raw_tables
+from tripmart.jobs.trips import load_raw_tables
 from tripmart.jobs.publishing import run_refresh
 from tripmart.operators.checks import ChecksFailed
 from tripmart.plans.refresh import model_view_counts

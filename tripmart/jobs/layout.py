@@ -10,7 +10,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.plans import models
 from tripmart.sources.conform import read_trip_files
@@ -91,7 +90,3 @@ def source_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     out = {f.name.rsplit(".", 1)[0]: spark.read.parquet(layout.path(f.name)) for f in layout.trip_files}
     out[layout.zone_file.rsplit(".", 1)[0]] = zone_lookup_typed(spark, layout)
     return out
-
-
-def file_name_col() -> F.Column:
-    return F.col("_metadata.file_name")
