@@ -1,10 +1,10 @@
 """Distributed profiles of landed tables: shape, types, missing values and column summaries.
 
 Each profile takes named tables ({name: DataFrame}) and returns one DataFrame.
-Summaries that need only aggregates (counts, means, extremes) are one wide
-aggregation pass per table. Quartiles and most-frequent values are computed on
-a long (table, column, value) form, grouped by value first so that repeated
-values shrink map-side.
+Summaries that need only aggregates (counts, means, extremes) are narrow
+aggregation passes over a few columns each. Quartiles and most-frequent values
+start from each column's distinct values with their counts, so repeated values
+shrink map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.clock import micros_to_ntz, ntz_to_micros
-from tripmart.operators.quantiles import exact_quantiles, interpolate
+from tripmart.operators.quantiles import exact_quantiles_counted, interpolate
+from tripmart.session import reliable_checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -93,42 +94,54 @@ def profile_null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def _long_values(tables: Mapping[str, DataFrame], kinds, cast: str, transform=None) -> DataFrame:
-    """(table_name, column_name, value) for every non-missing value of the selected columns."""
+def value_counts(tables: Mapping[str, DataFrame], kinds, cast: str, transform=None) -> DataFrame:
+    """(table_name, column_name, value, __c): each column's distinct non-missing values with counts.
+
+    One grouped count per column, each reading just that column from the files
+    and combining repeated values map-side; the small counted results are unioned.
+    """
     parts = []
     for name, df in tables.items():
-        fields = [f for f in df.schema.fields if isinstance(f.dataType, kinds)]
-        if not fields:
-            continue
-        structs = []
-        for f in fields:
+        for f in df.schema.fields:
+            if not isinstance(f.dataType, kinds):
+                continue
             v = _clean(f)
             v = transform(v) if transform else v.cast(cast)
-            structs.append(F.struct(F.lit(f.name).alias("column_name"), v.alias("value")))
-        long = df.select(F.inline(F.array(*structs))).where(F.col("value").isNotNull())
-        parts.append(long.select(F.lit(name).alias("table_name"), "column_name", "value"))
+            counted = (
+                df.select(v.alias("value"))
+                .where(F.col("value").isNotNull())
+                .groupBy("value")
+                .agg(F.count(F.lit(1)).alias("__c"))
+            )
+            parts.append(counted.select(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), "value", "__c"))
     return _union(parts)
 
 
-def wide_stats(tables: Mapping[str, DataFrame], kinds, stats) -> DataFrame:
-    """One aggregation pass per table computing `stats(col)` for each selected column."""
+# Columns summarised per aggregation. Whole-stage code generation stops above
+# spark.sql.codegen.maxFields (100) fields, so a wide table is summarised in
+# several narrow aggregations; over columnar files they read the same bytes in total.
+COLUMNS_PER_PASS = 8
+
+
+def wide_stats(tables: Mapping[str, DataFrame], kinds, stats, columns_per_pass: int = COLUMNS_PER_PASS) -> DataFrame:
+    """``stats(col)`` for each selected column: one narrow aggregation per group of columns."""
     parts = []
     for name, df in tables.items():
         fields = [f for f in df.schema.fields if isinstance(f.dataType, kinds)]
-        if not fields:
-            continue
-        aggs, structs = [], []
-        for i, f in enumerate(fields):
-            named = stats(_clean(f))
-            aggs += [expr.alias(f"{stat}_{i}") for stat, expr in named]
-            structs.append(
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    *[F.col(f"{stat}_{i}").alias(stat) for stat, _ in named],
+        for start in range(0, len(fields), columns_per_pass):
+            chunk = fields[start : start + columns_per_pass]
+            aggs, structs = [], []
+            for i, f in enumerate(chunk):
+                named = stats(_clean(f))
+                aggs += [expr.alias(f"{stat}_{i}") for stat, expr in named]
+                structs.append(
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        *[F.col(f"{stat}_{i}").alias(stat) for stat, _ in named],
+                    )
                 )
-            )
-        one = df.agg(*aggs)
-        parts.append(one.select(F.inline(F.array(*structs))).select(F.lit(name).alias("table_name"), "*"))
+            one = df.agg(*aggs)
+            parts.append(one.select(F.inline(F.array(*structs))).select(F.lit(name).alias("table_name"), "*"))
     return _union(parts)
 
 
@@ -146,9 +159,10 @@ def profile_numeric(tables: Mapping[str, DataFrame], buckets: int | None = None)
         ]
 
     base = wide_stats(tables, NUMERIC_TYPES, stats)
-    values = _long_values(tables, NUMERIC_TYPES, "double")
+    # The counts feed the range sketch, the range join and the prefix sums: compute them once.
+    counts = reliable_checkpoint(value_counts(tables, NUMERIC_TYPES, "double"))
     kwargs = {"buckets": buckets} if buckets else {}
-    q = exact_quantiles(values, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
+    q = exact_quantiles_counted(counts, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
     qcols = [
         interpolate(F.col(f"q{i}_lo"), F.col(f"q{i}_hi"), F.col(f"q{i}_frac")).alias(label)
         for i, label in enumerate(("p25", "p50", "p75"))
@@ -187,9 +201,9 @@ def profile_timestamps(tables: Mapping[str, DataFrame], buckets: int | None = No
         ]
 
     base = wide_stats(tables, kinds, stats)
-    values = _long_values(tables, kinds, "bigint", transform=ntz_to_micros)
+    counts = reliable_checkpoint(value_counts(tables, kinds, "bigint", transform=ntz_to_micros))
     kwargs = {"buckets": buckets} if buckets else {}
-    q = exact_quantiles(values, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
+    q = exact_quantiles_counted(counts, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
     qcols = []
     for i, label in enumerate(("p25", "p50", "p75")):
         lo, hi, frac = F.col(f"q{i}_lo"), F.col(f"q{i}_hi"), F.col(f"q{i}_frac")
@@ -224,8 +238,7 @@ def profile_categorical(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
     """Non-missing count, distinct count, most frequent value (ties: smallest) and its count."""
     kinds = (T.StringType,)
     cols = _columns_of(spark, tables, kinds)
-    values = _long_values(tables, kinds, "string")
-    per_value = values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = value_counts(tables, kinds, "string").withColumnRenamed("__c", "n")
     summary = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("count"),
         F.count(F.lit(1)).alias("distinct_count"),

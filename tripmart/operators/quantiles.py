@@ -27,10 +27,15 @@ DEFAULT_BUCKETS = 64
 
 def rank_intervals(values: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct values per key with their rank interval [start, end) and the key's count n."""
-    keys = list(keys)
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    return rank_counted(counts, keys, value, buckets)
+
+
+def rank_counted(counts: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """rank_intervals for values already counted: one row per (key, distinct value) with count __c."""
+    keys = list(keys)
     splits = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx(value, splits, 10 * buckets) if splits else F.array().cast(f"array<{_type(values, value)}>")
+    sketch = F.percentile_approx(value, splits, 10 * buckets) if splits else F.array().cast(f"array<{_type(counts, value)}>")
     bounds = counts.groupBy(*keys).agg(sketch.alias("__bounds"), F.sum("__c").alias("n"))
     # Value ranges as rows (key, bucket, lo, hi): range k holds lo <= v < hi, open at both ends.
     # At most `buckets` rows per profiled column, so the table is broadcast.
@@ -78,7 +83,17 @@ def exact_quantiles(
 
     ``values`` holds one row per non-null value. Interpolate as lo + (hi - lo) * frac.
     """
-    ranked = rank_intervals(values, keys, value, buckets)
+    return quantiles_of_ranked(rank_intervals(values, keys, value, buckets), keys, value, probs)
+
+
+def exact_quantiles_counted(
+    counts: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """exact_quantiles for values already counted (one row per key and distinct value, count __c)."""
+    return quantiles_of_ranked(rank_counted(counts, keys, value, buckets), keys, value, probs)
+
+
+def quantiles_of_ranked(ranked: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     aggs = [F.first("n").alias("n")]
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(float(p))

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from tripmart.operators.profiling import NUMERIC_TYPES, wide_stats
 
-# Quartile rank error at most count / QUARTILE_ACCURACY.
-QUARTILE_ACCURACY = 1_000
+# Quartile rank error at most count / QUARTILE_ACCURACY (0.5%, half the 1% allowed).
+QUARTILE_ACCURACY = 200
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 

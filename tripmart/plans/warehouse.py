@@ -12,29 +12,15 @@ the shared folder a cluster names for durable intermediate data.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-WAREHOUSE_FOLDER = "tripmart-warehouse"
-
+from tripmart.session import checkpoint_root
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    On a cluster it must be configured. A local-mode session without one gets a
-    scratch folder of its own, recorded in the session so later calls reuse it.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for durable data")
-        root = tempfile.mkdtemp(prefix="tripmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+WAREHOUSE_FOLDER = "tripmart-warehouse"
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
