@@ -91,6 +91,11 @@ class RunningAggregate:
         return snaps.where(F.col("batch_id") == last).select(*self.keys, *self.measures)
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keyed state lives in RocksDB on local disk with durable checkpoints, not in executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_to_completion(
     changes: DataFrame,
     checkpoint: str,
@@ -107,11 +112,21 @@ def run_to_completion(
         for handle in handlers:
             handle(df, batch_id)
 
-    query = (
-        changes.writeStream.foreachBatch(each_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = changes.sparkSession
+    chosen = spark.conf.get(STATE_STORE_PROVIDER, None)
+    if chosen is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        # The query copies the session's settings when it starts (and the checkpoint
+        # keeps the provider for restarts), so the setting is only needed for start().
+        query = (
+            changes.writeStream.foreachBatch(each_batch)
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE_PROVIDER)
     query.awaitTermination()
