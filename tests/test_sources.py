@@ -89,3 +89,21 @@ def test_reader_dispatch_and_listing(spark, scratch_dir):
     listed = [r.file_name for r in list_data_files(spark, scratch_dir).collect()]
     assert listed == ["five.parquet"]
     assert scan_by_extension(spark, os.path.join(scratch_dir, "five.parquet")).count() == 5
+
+
+def test_upper_case_columns_and_folder_profile(spark, scratch_dir):
+    from tripmart.operators.profiling import profile_folder
+    from tripmart.sources.conform import upper_case_columns
+
+    df = spark.createDataFrame([(1, "a")], "VendorID int, airport_fee string")
+    assert upper_case_columns(df).columns == ["VENDORID", "AIRPORT_FEE"]
+    with open(os.path.join(scratch_dir, "zones.csv"), "w", encoding="utf-8") as fh:
+        fh.write("LocationID,Borough\n1,Queens\n2,NA\n")
+    tmp = os.path.join(scratch_dir, "tmp")
+    spark.range(4).coalesce(1).write.parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(tmp, part), os.path.join(scratch_dir, "ids.parquet"))
+    rows = {(r.table_name, r.column_name): r for r in profile_folder(spark, scratch_dir).collect()}
+    assert set(rows) == {("zones", "LocationID"), ("zones", "Borough"), ("ids", "id")}
+    assert rows[("zones", "Borough")].null_count == 1 and rows[("zones", "LocationID")].data_type == "bigint"
+    assert rows[("ids", "id")].row_count == 4

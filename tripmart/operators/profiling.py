@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tripmart.functions.clock import micros_to_ntz, ntz_to_micros
 from tripmart.operators.quantiles import exact_quantiles_counted, interpolate
 from tripmart.session import reliable_checkpoint
+from tripmart.sources.files import list_data_files, scan_by_extension
 
 QUARTILES = (0.25, 0.5, 0.75)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -277,3 +278,15 @@ def preview_rows(df: DataFrame, n: int = 3) -> DataFrame:
         .where(idx < n)
         .orderBy("row_index")
     )
+
+
+def profile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """profile_directory over files read by their suffix, each with its own schema, named by base name."""
+    tables = {p.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]: scan_by_extension(spark, p) for p in paths}
+    return profile_directory(spark, tables)
+
+
+def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every Parquet and CSV file directly in a folder; a folder with none is an error."""
+    names = [r.file_name for r in list_data_files(spark, folder).select("file_name").collect()]
+    return profile_files(spark, [f"{folder.rstrip('/')}/{n}" for n in names])

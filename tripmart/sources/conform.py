@@ -122,3 +122,8 @@ def schema_drift(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "target_type string, drift boolean"
     )
     return spark.createDataFrame(rows, schema)
+
+
+def upper_case_columns(df: DataFrame) -> DataFrame:
+    """Every column name upper-cased, as the loader renames before inserting; values untouched."""
+    return df.toDF(*[c.upper() for c in df.columns])
