@@ -54,6 +54,7 @@ def test_drifting_files_conform_by_name(spark, scratch_dir):
 
 def test_zone_csv_tokens_and_inference(spark, scratch_dir):
     path = os.path.join(scratch_dir, "zones.csv")
+    # A made-up lookup with padded, quoted, tokenised and non-ASCII cells.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('"LocationID","Borough","Zone","service_zone"\n')
         fh.write('1,"Manhattan","Alpha","Core"\n')
