@@ -32,3 +32,21 @@ def test_fact_plan_from_files_reads_only_needed_columns(spark):
     plan = _plan(fact.groupBy("pickup_borough").count())
     assert "store_and_fwd_flag" not in plan and "improvement_surcharge" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_quality_report_shares_work_across_checks(spark):
+    from tripmart.jobs.quality import quality_report
+
+    plan = _plan(quality_report(spark, data_dir("sf0.001")))
+    assert not any(node in plan for node in PYTHON_NODES)
+    # Four models, each checked in one or two grouped branches over shared inputs.
+    assert plan.count("Exchange hashpartitioning") <= 20, plan
+
+
+def test_profiles_stay_in_the_jvm(spark):
+    from tripmart.jobs import profiles
+
+    folder = data_dir("sf0.001")
+    for job in (profiles.profile_numeric, profiles.profile_timestamps, profiles.profile_categorical):
+        plan = _plan(job(spark, folder))
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
