@@ -76,3 +76,10 @@ def test_repeated_zone_id_doubles_its_trips(spark):
     fact = models.build_facts(golden_raw_trips(spark), zones)
     # trips with pickup or drop-off in zone 1: case 1 (pickup) and case 12 (drop-off)
     assert fact.count() == 7
+
+
+def test_empty_zone_lookup_keeps_every_trip(spark):
+    fact = models.build_facts(golden_raw_trips(spark), golden_raw_zones(spark, []))
+    rows = fact.collect()
+    assert len(rows) == 5
+    assert {(r.pickup_borough, r.pickup_zone, r.dropoff_service_zone) for r in rows} == {("Unknown", "Unknown", "Unknown")}

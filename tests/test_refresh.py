@@ -63,3 +63,30 @@ def test_views_follow_later_loads(spark, warehouse):
     after = {r.view_name: r.row_count for r in model_view_counts(spark).collect()}
     assert after["stg_yellow_trips"] < before["stg_yellow_trips"]
     assert after["stg_taxi_zones"] == before["stg_taxi_zones"]
+
+
+def test_schema_change_replaces_catalog_entry(spark, warehouse):
+    first = warehouse.write(spark.range(3), "marts.shape_change")
+    warehouse.publish({"marts.shape_change": first})
+    second = warehouse.write(spark.range(2).selectExpr("id", "id * 2 AS twice"), "marts.shape_change")
+    warehouse.publish({"marts.shape_change": second})
+    assert spark.table("marts.shape_change").columns == ["id", "twice"]
+    assert spark.read.parquet(first).count() == 3  # the earlier version is still on disk
+
+
+def test_corrupt_trip_file_fails_refresh_without_publishing(spark, warehouse, scratch_dir):
+    small = Layout(data_dir("sf0.001"))
+    run_refresh(spark, small, warehouse, raise_on_failure=False)
+    locations = {t: warehouse.location(t) for t in (RAW_TRIPS_TABLE, FACT_TABLE, ZONE_DIM_TABLE)}
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    for name in ("trips_jan.parquet", "zone_lookup.parquet"):
+        with open(os.path.join(small.folder, name), "rb") as src, open(os.path.join(folder, name), "wb") as dst:
+            dst.write(src.read())
+    # A deliberately corrupted trip file, made up for the test.
+    with open(os.path.join(folder, "trips_feb.parquet"), "wb") as fh:
+        fh.write(b"PAR1 this is not a parquet file PAR1")
+    with pytest.raises(Exception):
+        run_refresh(spark, Layout(folder), warehouse, raise_on_failure=False)
+    assert {t: warehouse.location(t) for t in locations} == locations
+    assert spark.table(FACT_TABLE).count() > 0

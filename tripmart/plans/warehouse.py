@@ -76,11 +76,14 @@ class Warehouse:
         """
         self.ensure_databases(*{t.split(".")[0] for t in versions})
         for table, path in versions.items():
-            if self.exists(table):
+            if self.exists(table) and self.spark.table(table).schema == self.spark.read.parquet(path).schema:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
                 self.spark.sql(f"REFRESH TABLE {table}")
-            else:
-                self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote(path)}'")
+                continue
+            # New table, or a version whose columns changed: the catalog entry is replaced.
+            # The table is external, so dropping the entry leaves every version folder in place.
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote(path)}'")
 
     def write_and_publish(self, frames: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write every frame as a new version, then publish them all together."""
