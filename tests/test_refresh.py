@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tripmart.jobs.layout import Layout
-from tripmart.jobs.trips import load_raw_tables
+from tripmart.jobs.trips import load_raw_tables, report_loaded_rows
 from tripmart.jobs.publishing import run_refresh
 from tripmart.operators.checks import ChecksFailed
 from tripmart.plans.refresh import model_view_counts
@@ -26,8 +26,9 @@ def test_reload_replaces_instead_of_appending(spark, warehouse):
     layout = Layout(data_dir("sf0.001"))
     load_raw_tables(spark, layout, warehouse)
     first = warehouse.row_count(RAW_TRIPS_TABLE)
-    load_raw_tables(spark, layout, warehouse)
+    versions = load_raw_tables(spark, layout, warehouse)
     assert warehouse.row_count(RAW_TRIPS_TABLE) == first == 3700 + 950
+    assert report_loaded_rows(spark, versions[RAW_TRIPS_TABLE]) == {"trips_jan.parquet": 3700, "trips_feb.parquet": 950}
 
 
 def test_failed_refresh_keeps_previous_tables(spark, warehouse):

@@ -7,6 +7,8 @@ stored rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from tripmart.schemas import (
 from tripmart.sources.conform import schema_drift
 from tripmart.sources.zones import zone_conflicts
 
+LOG = logging.getLogger(__name__)
+
 RAW_TRIPS = "raw.yellow_trips"
 RAW_ZONES = "raw.taxi_zones"
 FACT = "marts.fct_trips"
@@ -53,12 +57,24 @@ def load_raw_tables(spark: SparkSession, layout: Layout, warehouse: Warehouse |
         RAW_TRIPS: raw_trips(spark, layout, with_source=True),
         RAW_ZONES: raw_zones(spark, layout),
     }
-    return wh.write_and_publish(frames)
+    versions = wh.write_and_publish(frames)
+    report_loaded_rows(spark, versions[RAW_TRIPS])
+    return versions
 
 
 def load_trips_only(spark: SparkSession, layout: Layout, warehouse: Warehouse | None = None) -> str:
     wh = warehouse or Warehouse(spark)
-    return wh.write_and_publish({RAW_TRIPS: raw_trips(spark, layout, with_source=True)})[RAW_TRIPS]
+    version = wh.write_and_publish({RAW_TRIPS: raw_trips(spark, layout, with_source=True)})[RAW_TRIPS]
+    report_loaded_rows(spark, version)
+    return version
+
+
+def report_loaded_rows(spark: SparkSession, version: str) -> dict[str, int]:
+    """Rows loaded per source file, read back from the written version (one row per file) and logged."""
+    counts = {r.file_name: r.row_count for r in loaded_row_counts(spark.read.parquet(version)).collect()}
+    for name, rows in sorted(counts.items()):
+        LOG.info("loaded %s: %d rows", name, rows)
+    return counts
 
 
 def loaded_row_counts(raw: DataFrame) -> DataFrame:
@@ -148,11 +164,17 @@ def deduplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_trips(spark, _layout(folder))
+    """Staged trips, also exposed to the session as the view stg_yellow_trips."""
+    df = staged_trips(spark, _layout(folder))
+    df.createOrReplaceTempView("stg_yellow_trips")
+    return df
 
 
 def stage_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_zones(spark, _layout(folder))
+    """Staged zones, also exposed to the session as the view stg_taxi_zones."""
+    df = staged_zones(spark, _layout(folder))
+    df.createOrReplaceTempView("stg_taxi_zones")
+    return df
 
 
 def _zone_join(spark: SparkSession, folder: str, role: str) -> DataFrame:
@@ -171,8 +193,11 @@ def join_dropoff_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched trips, also exposed to the session as the view int_trips_with_zones."""
     layout = _layout(folder)
-    return models.enrich_trips(staged_trips(spark, layout), staged_zones(spark, layout))
+    df = models.enrich_trips(staged_trips(spark, layout), staged_zones(spark, layout))
+    df.createOrReplaceTempView("int_trips_with_zones")
+    return df
 
 
 def _facts(spark: SparkSession, layout: Layout) -> DataFrame:
