@@ -32,8 +32,17 @@ def test_amount_and_timestamp_text(spark):
         "SELECT * FROM VALUES (-9.0D), (1e7D), (0.1234565D), (NULL), (1e40D) AS t(x)"
     ).select(amount_text(F.col("x")).alias("s"))
     assert [r.s for r in df.collect()] == ["-9.000000", "10000000.000000", "0.123457", None, "1" + "0" * 40 + ".000000"]
-    ts = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00.5' AS t").select(timestamp_text(F.col("t")).alias("s"))
-    assert ts.first().s == "2024-03-10 02:30:00.500000"
+    ts = spark.sql(
+        "SELECT * FROM VALUES (TIMESTAMP_NTZ'2024-03-10 02:30:00.5'), (TIMESTAMP_NTZ'2024-01-01 10:00:59'), "
+        "(TIMESTAMP_NTZ'2024-01-01 10:00:59.000001'), (TIMESTAMP_NTZ'2002-12-31 23:59:59.999999'), (NULL) AS v(t)"
+    ).select(timestamp_text(F.col("t")).alias("s"))
+    assert [r.s for r in ts.collect()] == [
+        "2024-03-10 02:30:00.500000",
+        "2024-01-01 10:00:59.000000",
+        "2024-01-01 10:00:59.000001",
+        "2002-12-31 23:59:59.999999",
+        None,
+    ]
 
 
 def test_minute_boundaries_ignore_session_zone(spark):

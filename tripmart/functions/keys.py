@@ -16,9 +16,10 @@ def integer_text(c: Column) -> Column:
 
 def timestamp_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS.ffffff' of a wall-clock timestamp, independent of the session zone."""
-    whole = F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
-    micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint") % 1_000_000
-    return F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
+    # A wall-clock timestamp prints as 'YYYY-MM-DD HH:MM:SS' plus '.f' to '.ffffff' when
+    # it has a fraction (trailing zeros dropped): pad the fraction back to six digits.
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def amount_text(c: Column) -> Column:
