@@ -108,3 +108,21 @@ def test_upper_case_columns_and_folder_profile(spark, scratch_dir):
     assert set(rows) == {("zones", "LocationID"), ("zones", "Borough"), ("ids", "id")}
     assert rows[("zones", "Borough")].null_count == 1 and rows[("zones", "LocationID")].data_type == "bigint"
     assert rows[("ids", "id")].row_count == 4
+
+
+def test_layout_discovers_monthly_files(spark, scratch_dir):
+    import datetime as dt
+
+    from tripmart.jobs.layout import Layout, month_of
+
+    for name in ("trips_2024-03.parquet", "trips_jan.parquet", "zones.csv"):
+        with open(os.path.join(scratch_dir, name), "wb") as fh:
+            fh.write(b"x")
+    layout = Layout.discover(spark, scratch_dir, year=2024)
+    assert [(f.name, f.period) for f in layout.trip_files] == [
+        ("trips_2024-03.parquet", dt.date(2024, 3, 1)),
+        ("trips_jan.parquet", dt.date(2024, 1, 1)),
+    ]
+    assert month_of("yellow_tripdata_2023-11.parquet") == dt.date(2023, 11, 1)
+    with pytest.raises(ValueError):
+        month_of("trips_latest.parquet", 2024)

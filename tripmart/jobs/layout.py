@@ -7,6 +7,7 @@ Parquet copy of its text cells) and the landing notices.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,37 @@ class Layout:
     def periods(self) -> dict[str, dt.date]:
         return {f.name: f.period for f in self.trip_files}
 
+    @classmethod
+    def discover(
+        cls, spark: SparkSession, folder: str, pattern: str = "trips_*.parquet", year: int | None = None, **kwargs
+    ) -> Layout:
+        """A layout whose trip files are the folder's files matching ``pattern``.
+
+        Each file's month comes from a 'YYYY-MM' in its name, or from an English
+        month abbreviation ('jan' ... 'dec') together with ``year``.
+        """
+        listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{pattern}").select("path")
+        names = sorted({r.path.rstrip("/").rsplit("/", 1)[-1] for r in listing.collect()})
+        if not names:
+            raise FileNotFoundError(f"no trip files matching {pattern} in {folder}")
+        return cls(folder, trip_files=tuple(TripFile(n, month_of(n, year)) for n in names), **kwargs)
+
+
+# Month abbreviations as they appear in monthly file names.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def month_of(name: str, year: int | None = None) -> dt.date:
+    """First day of the month a trip file covers, read from its name."""
+    found = re.search(r"(\d{4})-(\d{2})", name)
+    if found:
+        return dt.date(int(found.group(1)), int(found.group(2)), 1)
+    lowered = name.lower()
+    for i, abbrev in enumerate(MONTHS):
+        if re.search(rf"(^|[^a-z]){abbrev}([^a-z]|$)", lowered) and year is not None:
+            return dt.date(year, i + 1, 1)
+    raise ValueError(f"cannot tell which month {name} covers")
+
 
 def raw_trips(
     spark: SparkSession, layout: Layout, null_markers: bool = True, with_source: bool = False
