@@ -93,7 +93,3 @@ def zone_dimension(staged_zones: DataFrame) -> DataFrame:
 def build_facts(raw_trips: DataFrame, raw_zones: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """raw trips and raw zones -> trip fact, as one plan."""
     return trip_facts(enrich_trips(stage_trips(raw_trips), stage_zones(raw_zones), broadcast))
-
-
-def with_trip_id(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("trip_id", trip_id())
