@@ -73,8 +73,8 @@ def test_staged_trips_after_late_better_copies(spark, landing):
     streams.staged_trips_pass(spark, layout, run)
     land(GOLDEN_TRIPS[6:], "b")
     land(LATER, "c")
-    got = streams.staged_trips_pass(spark, layout, run, max_files_per_trigger=1)
-    again = streams.staged_trips_pass(spark, layout, run)
+    got = streams.staged_trips_pass(spark, layout, run, max_files_per_trigger=1, compact_every=2)
+    again = streams.staged_trips_pass(spark, layout, run, compact_every=2)
     staged, _ = _batch_models(spark, layout, GOLDEN_TRIPS + LATER)
     assert _rows(got) == _rows(staged)
     assert _rows(again) == _rows(staged)
@@ -87,11 +87,11 @@ def test_reports_and_checks_follow_replacements(spark, landing):
     land(GOLDEN_TRIPS, "a")
     weekly = streams.weekly_volume_pass(spark, layout, f"{run}/w")
     revenue = streams.borough_revenue_pass(spark, layout, f"{run}/r")
-    quality = streams.quality_counts_pass(spark, layout, f"{run}/q")
+    quality = streams.quality_counts_pass(spark, layout, f"{run}/q", compact_every=1)
     land(LATER, "b")
     weekly = streams.weekly_volume_pass(spark, layout, f"{run}/w")
     revenue = streams.borough_revenue_pass(spark, layout, f"{run}/r")
-    quality = streams.quality_counts_pass(spark, layout, f"{run}/q")
+    quality = streams.quality_counts_pass(spark, layout, f"{run}/q", compact_every=1)
     staged, raw_zones = _batch_models(spark, layout, GOLDEN_TRIPS + LATER)
     zones = models.stage_zones(raw_zones)
     fact = models.trip_facts(models.enrich_trips(staged, zones))

@@ -66,9 +66,15 @@ def _zones(spark: SparkSession, layout: Layout):
 # --- staged trips ----------------------------------------------------------------------------
 
 
-def staged_trips_pass(spark: SparkSession, layout: Layout, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def staged_trips_pass(
+    spark: SparkSession,
+    layout: Layout,
+    run: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
+) -> DataFrame:
     """Upsert the staged trips by trip key from newly arrived rows."""
-    staged = ChangeLogTable(spark, f"{run}/staged", TRIP_KEY, STAGED_TRIP_COLUMNS)
+    staged = ChangeLogTable(spark, f"{run}/staged", TRIP_KEY, STAGED_TRIP_COLUMNS, compact_every)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         staged.write(changed_rows(updates), batch_id)
@@ -138,7 +144,13 @@ def stream_revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
 # --- staged-trip checks ----------------------------------------------------------------------
 
 
-def quality_counts_pass(spark: SparkSession, layout: Layout, run: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def quality_counts_pass(
+    spark: SparkSession,
+    layout: Layout,
+    run: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
+) -> DataFrame:
     """Checks 1 to 5 (the staged-trip checks) kept current from signed changes.
 
     The maintained table is keyed by payment_type (a handful of codes) and carries
@@ -148,7 +160,7 @@ def quality_counts_pass(spark: SparkSession, layout: Layout, run: str, max_files
     counts = RunningAggregate(
         spark, f"{run}/counts", ["payment_type"], ["rows", "null_pickup", "null_distance", "null_fare"]
     )
-    staged = ChangeLogTable(spark, f"{run}/staged", TRIP_KEY, STAGED_TRIP_COLUMNS)
+    staged = ChangeLogTable(spark, f"{run}/staged", TRIP_KEY, STAGED_TRIP_COLUMNS, compact_every)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         rows = changed_rows(updates)
