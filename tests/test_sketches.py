@@ -30,3 +30,29 @@ def test_heavy_hitters_bounds(spark):
             assert zone in got and abs(got[zone] - c) <= 0.02 * c
         if c < 0.005 * n:
             assert zone not in got
+
+
+def test_approx_quartiles_on_trip_tables_within_rank_bound(spark):
+    import bisect
+    import math
+
+    from tripmart.jobs.layout import source_tables
+
+    folder = data_dir("sf0.001")
+    tables = source_tables(spark, Layout(folder))
+    got = sketches.approx_profile_numeric(spark, folder).collect()
+    assert got
+    for r in got:
+        df = tables[r.table_name].select(F.col(f"`{r.column_name}`").cast("double").alias("v"))
+        values = sorted(v for (v,) in df.collect() if v is not None and not math.isnan(v))
+        n = len(values)
+        assert r["count"] == n
+        if n == 0:
+            assert r.p50 is None
+            continue
+        for q, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            lo, hi = bisect.bisect_left(values, value), bisect.bisect_right(values, value) - 1
+            assert lo <= hi, (r.table_name, r.column_name, value)  # a value present in the column
+            target = (n - 1) * q
+            distance = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+            assert distance <= 0.01 * n, (r.table_name, r.column_name, q, value)
