@@ -66,8 +66,9 @@ class Warehouse:
         return None
 
     def ensure_databases(self, *databases: str) -> None:
+        """Create missing databases inside the warehouse root, not in the working directory."""
         for db in databases:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{_quote(f'{self.root}/{db}.db')}'")
 
     def publish(self, versions: Mapping[str, str]) -> None:
         """Point each table at its new folder, creating the table if it is missing.
