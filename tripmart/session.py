@@ -2,34 +2,50 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
+    """The shared folder that spark.checkpoint.dir names.
 
-    On a cluster it must be configured. A local-mode session without one gets a
-    scratch folder of its own, recorded in the session so later calls reuse it.
+    Executors and the driver must all reach it, so no machine-local folder is
+    ever chosen instead: a session without the setting gets an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for durable data")
-        root = tempfile.mkdtemp(prefix="tripmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: name a folder that the driver and all executors share, "
+            'for example SparkSession.builder.config("spark.checkpoint.dir", "hdfs:///data/checkpoints")'
+        )
     return root.rstrip("/")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Compute df once into the shared checkpoint folder and continue from the stored rows.
+class ScratchTables:
+    """Parquet tables that one run writes to cut lineage and share results between its steps.
 
-    Used where one intermediate result feeds several branches of a plan; it
-    survives the loss of executors, unlike a cache.
+    They survive lost executors, are read back column by column, and can be
+    dropped as soon as no later step reads them.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/lineage")
-    return df.checkpoint(eager=True)
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/tripmart-scratch/{purpose}-{uuid.uuid4().hex}"
+        self._written: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write df as table `name` and continue from the stored rows."""
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object wrote; other names are refused."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            self._written.remove(name)
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(conf).delete(path, True)
