@@ -15,6 +15,7 @@ from tripmart.llm.decontamination import leaked_items
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.personal_data import KINDS, personal_data, span_text
 from tripmart.llm.quality import quality_score, train_quality_model
+from tripmart.llm.repeated_passages import remove_repeats
 from tripmart.llm.secret_scan import scan_secrets
 from tripmart.llm.shard_tree import shard_documents
 from tripmart.llm.source_mix import mix_sources
@@ -115,3 +116,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     harmless = F.col("value").rlike(r"@|^[0-9.:+-]+$") | ((F.col("between_words") == 1) & (F.col("digits") < 0.2))
     label = F.when(named, 1).when(harmless, 0)
     return scan_secrets(read_table(spark, folder, "documents"), label)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents"), length=400)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
