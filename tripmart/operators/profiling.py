@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions.clock import micros_to_ntz, ntz_to_micros
 from tripmart.operators.quantiles import exact_quantiles_counted, interpolate
-from tripmart.session import reliable_checkpoint
+from tripmart.session import stored
 from tripmart.sources.files import list_data_files, scan_by_extension
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -161,7 +161,7 @@ def profile_numeric(tables: Mapping[str, DataFrame], buckets: int | None = None)
 
     base = wide_stats(tables, NUMERIC_TYPES, stats)
     # The counts feed the range sketch, the range join and the prefix sums: compute them once.
-    counts = reliable_checkpoint(value_counts(tables, NUMERIC_TYPES, "double"))
+    counts = stored(value_counts(tables, NUMERIC_TYPES, "double"), "value-counts")
     kwargs = {"buckets": buckets} if buckets else {}
     q = exact_quantiles_counted(counts, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
     qcols = [
@@ -202,7 +202,7 @@ def profile_timestamps(tables: Mapping[str, DataFrame], buckets: int | None = No
         ]
 
     base = wide_stats(tables, kinds, stats)
-    counts = reliable_checkpoint(value_counts(tables, kinds, "bigint", transform=ntz_to_micros))
+    counts = stored(value_counts(tables, kinds, "bigint", transform=ntz_to_micros), "value-counts")
     kwargs = {"buckets": buckets} if buckets else {}
     q = exact_quantiles_counted(counts, ["table_name", "column_name"], "value", QUARTILES, **kwargs)
     qcols = []

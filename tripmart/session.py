@@ -49,3 +49,12 @@ class ScratchTables:
             self._written.remove(name)
             path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             path.getFileSystem(conf).delete(path, True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute df once into a Parquet table under the shared checkpoint folder and continue from it.
+
+    Used where one intermediate result feeds several branches of a plan: they
+    read only the columns they need, and the loss of an executor costs nothing.
+    """
+    return ScratchTables(df.sparkSession, purpose).store(df, "rows")
