@@ -16,6 +16,12 @@ postings only. Documents found to belong together are then skipped: inside a
 posting, members of its largest component are compared with outsiders, never
 with each other. A group of n copies thus costs n comparisons, not n squared.
 
+*Parity.* Documents that share a common passage often agree on half of their
+coordinates without being copies. Each set therefore also has a string of parity
+bits, one flipped by each shingle. Two strings never differ in more bits than the
+sets differ in shingles, so a pair with too many differing bits is ruled out for
+certain.
+
 Every link is confirmed on the full shingle sets; the signatures only choose
 what is looked at.
 """
@@ -35,7 +41,10 @@ from tripmart.session import ScratchTables
 
 COORDINATES = 32
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_PARITY_BITS = 512
 _PACKED = [f"s{k}" for k in range(COORDINATES // 8)]
+_PARITY = [f"p{k}" for k in range(_PARITY_BITS // 64)]
+_SKETCH = ["n_shingles", *_PACKED, *_PARITY]
 
 
 def match_threshold(similarity: float, coordinates: int = COORDINATES, missed: float = 1e-5) -> int:
@@ -61,9 +70,9 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(n: int):
-    """Set size, two hashes that identify the set, the signature, and a byte of each coordinate packed into longs."""
+    """Two hashes that identify the set, the signature, the set's size, a byte of each coordinate, and the parity bits."""
 
-    @F.pandas_udf(f"n_shingles long, h1 long, h2 long, signature array<long>, {', '.join(f'{p} long' for p in _PACKED)}")
+    @F.pandas_udf(f"h1 long, h2 long, signature array<long>, {', '.join(f'{c} long' for c in _SKETCH)}")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -72,12 +81,22 @@ def _sketches(n: int):
             h1, h2 = (int(mix(s + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
             low = (mix(sig) & np.uint64(0xFF)).astype(np.uint8)
             packed = low.view(np.int64) if len(low) else np.zeros(len(_PACKED), np.int64)
-            rows.append((len(s), h1, h2, sig.view(np.int64), *packed.tolist()))
-        return pd.DataFrame(rows, columns=["n_shingles", "h1", "h2", "signature", *_PACKED])
+            odd = np.bincount((s >> np.uint64(8)).astype(np.int64) % _PARITY_BITS, minlength=_PARITY_BITS) % 2
+            parity = np.packbits(odd.astype(bool)).view(np.int64)
+            rows.append((h1, h2, sig.view(np.int64), len(s), *packed.tolist(), *parity.tolist()))
+        return pd.DataFrame(rows, columns=["h1", "h2", "signature", *_SKETCH])
 
     return sketch
 
 
+def _promising(left: str, right: str, threshold: int, similarity: float) -> Column:
+    """Whether enough coordinates agree and few enough parity bits differ for two documents to be similar."""
+    differ = sum((F.bit_count(F.col(f"{left}.{p}").bitwiseXOR(F.col(f"{right}.{p}"))) for p in _PARITY), F.lit(0))
+    sizes = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    few = differ <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return few & (_matches(left, right) >= threshold)
+
+
 def _matches(left: str, right: str) -> Column:
     """How many coordinates of two packed signatures agree: the zero bytes of their exclusive or."""
     total = F.lit(0)
@@ -89,12 +108,11 @@ def _matches(left: str, right: str) -> Column:
     return total
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, n: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    percent = round(100 * similarity)
+def _compared(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """The pairs (a, b) with the sizes of the intersection and the union of their full shingle sets."""
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.pandas_udf("common long, total long")
+    def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         known: dict[str, np.ndarray] = {}
 
         def shingles(text: str) -> np.ndarray:
@@ -107,13 +125,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, n: int, similarity: float) ->
         out = []
         for x, y in zip(left, right):
             s, t = shingles(x), shingles(y)
-            common = len(s) + len(t) - len(np.union1d(s, t))
-            out.append(100 * common >= percent * (len(s) + len(t) - common))
-        return pd.Series(out, dtype=bool)
+            total = len(np.union1d(s, t))
+            out.append((len(s) + len(t) - total, total))
+        return pd.DataFrame(out, columns=["common", "total"])
 
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", compare("text_a", "text_b").alias("c")).select("a", "b", "c.*")
 
 
 def near_duplicates(
@@ -135,6 +153,7 @@ def near_duplicates(
     spark = docs.sparkSession
     scratch = ScratchTables(spark, "near-duplicates")
     threshold = match_threshold(similarity)
+    linked = 100 * F.col("common") >= round(100 * similarity) * F.col("total")
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
 
     sketches = scratch.store(
@@ -144,7 +163,7 @@ def near_duplicates(
     some = sketches.where("n_shingles > 0")
     classes = scratch.store(some.groupBy("h1", "h2").agg(F.min("id").alias("id")), "classes")
     rows = some.join(classes.select("id"), "id", "left_semi")
-    rows = scratch.store(rows.drop("h1", "h2", "n_shingles"), "representatives")
+    rows = scratch.store(rows.drop("h1", "h2"), "representatives")
 
     # Post each document under its rarest shared coordinate values.
     coordinates = rows.select("id", F.posexplode("signature").alias("k", "v")).select("id", F.xxhash64("k", "v").alias("value"))
@@ -157,22 +176,20 @@ def near_duplicates(
         .select("id", F.explode(F.expr(f"slice(values, 1, size(values) - {threshold - 1})")).alias("p"))
         .select("id", "p.value")
     )
-    packed = rows.select("id", *_PACKED)
+    packed = rows.select("id", *_SKETCH)
     postings = scratch.store(prefix.join(packed, "id"), "postings")
 
-    # Each document against the first one of each of its postings; the closest of these is confirmed.
+    # Each document against the first of its postings' first documents whose signature matches.
     first = postings.groupBy("value").agg(F.min("id").alias("b"))
     firsts = postings.join(first, "value").where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    closest = (
-        firsts.join(packed.select(F.col("id").alias("a"), F.struct(*_PACKED).alias("x")), "a")
-        .join(packed.select(F.col("id").alias("b"), F.struct(*_PACKED).alias("y")), "b")
-        .select("a", "b", _matches("x", "y").alias("n"))
-        .where(F.col("n") >= threshold)
+    leaders = (
+        firsts.join(packed.select(F.col("id").alias("a"), F.struct(*_SKETCH).alias("x")), "a")
+        .join(packed.select(F.col("id").alias("b"), F.struct(*_SKETCH).alias("y")), "b")
+        .where(_promising("x", "y", threshold, similarity))
         .groupBy("a")
-        .agg(F.max(F.struct("n", (-F.col("b")).alias("b"))).alias("best"))
-        .select("a", (-F.col("best.b")).alias("b"))
+        .agg(F.min("b").alias("b"))
     )
-    links = scratch.store(_confirmed(closest, texts, shingle_words, similarity), "first-links")
+    links = scratch.store(_compared(leaders, texts, shingle_words).where(linked).select("a", "b"), "first-links")
     found = connected_components(links, scratch, "first-components")
 
     # What is still apart: in each posting, outsiders of its largest component against all other components.
@@ -191,13 +208,13 @@ def near_duplicates(
         (F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
     )
     rest = (
-        x.join(y, (F.col("x.value") == F.col("y.value")) & apart & (_matches("x", "y") >= threshold))
+        x.join(y, (F.col("x.value") == F.col("y.value")) & apart & _promising("x", "y", threshold, similarity))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
     rest = scratch.store(rest, "rest")
-    more = scratch.store(_confirmed(rest, texts, shingle_words, similarity), "more-links")
+    more = scratch.store(_compared(rest, texts, shingle_words).where(linked).select("a", "b"), "more-links")
     components = connected_components(links.unionByName(more), scratch, "components")
     components = scratch.store(
         classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
