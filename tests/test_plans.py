@@ -17,7 +17,7 @@ def _plan(df) -> str:
 
 def test_fact_plan_from_stored_raw_tables(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/warehouse")
-    load_raw_tables(spark, Layout(data_dir("sf0.001")), wh)
+    load_raw_tables(spark, Layout.discover(spark, data_dir("sf0.001")), wh)
     fact = models.build_facts(spark.table("raw.yellow_trips"), spark.table("raw.taxi_zones"))
     plan = _plan(fact)
     assert plan.count("Exchange hashpartitioning") == 1, plan
@@ -28,7 +28,7 @@ def test_fact_plan_from_stored_raw_tables(spark, scratch_dir):
 
 
 def test_fact_plan_from_files_reads_only_needed_columns(spark):
-    fact = facts(spark, Layout(data_dir("sf0.001")))
+    fact = facts(spark, Layout.discover(spark, data_dir("sf0.001")))
     plan = _plan(fact.groupBy("pickup_borough").count())
     assert "store_and_fwd_flag" not in plan and "improvement_surcharge" not in plan
     assert not any(node in plan for node in PYTHON_NODES)

@@ -9,9 +9,10 @@ import pytest
 
 from tests.conftest import data_dir
 from tripmart.jobs.layout import Layout
-from tripmart.jobs.trips import load_raw_tables, report_loaded_rows
-from tripmart.jobs.publishing import run_refresh
+from tripmart.jobs.publishing import Interrupted, run_refresh
+from tripmart.jobs.trips import load_raw_tables
 from tripmart.operators.checks import ChecksFailed
+from tripmart.plans.loading import report_loaded_rows
 from tripmart.plans.refresh import model_view_counts
 from tripmart.plans.views import FACT_TABLE, RAW_TRIPS_TABLE, ZONE_DIM_TABLE, publish_model_views
 from tripmart.plans.warehouse import Warehouse
@@ -23,7 +24,7 @@ def warehouse(spark, scratch_dir):
 
 
 def test_reload_replaces_instead_of_appending(spark, warehouse):
-    layout = Layout(data_dir("sf0.001"))
+    layout = Layout.discover(spark, data_dir("sf0.001"))
     load_raw_tables(spark, layout, warehouse)
     first = warehouse.row_count(RAW_TRIPS_TABLE)
     versions = load_raw_tables(spark, layout, warehouse)
@@ -31,15 +32,15 @@ def test_reload_replaces_instead_of_appending(spark, warehouse):
     assert report_loaded_rows(spark, versions[RAW_TRIPS_TABLE]) == {"trips_jan.parquet": 3700, "trips_feb.parquet": 950}
 
 
-def test_failed_refresh_keeps_previous_tables(spark, warehouse):
-    layout = Layout(data_dir("sf0.001"))
+@pytest.mark.parametrize("step", ["raw tables", "marts"])
+def test_failed_refresh_keeps_previous_tables(spark, warehouse, step):
+    layout = Layout.discover(spark, data_dir("sf0.001"))
     report = run_refresh(spark, layout, warehouse, raise_on_failure=False)
     assert report.count() == 18
     fact_before = sorted(tuple(r) for r in spark.table(FACT_TABLE).select("trip_id").collect())
     locations = {t: warehouse.location(t) for t in (RAW_TRIPS_TABLE, FACT_TABLE, ZONE_DIM_TABLE)}
-    broken = dataclasses.replace(layout, zone_file="no_such_lookup.csv")
-    with pytest.raises(Exception):
-        run_refresh(spark, broken, warehouse, raise_on_failure=False)
+    with pytest.raises(Interrupted):
+        run_refresh(spark, layout, warehouse, raise_on_failure=False, stop_after=step)
     assert {t: warehouse.location(t) for t in locations} == locations
     assert sorted(tuple(r) for r in spark.table(FACT_TABLE).select("trip_id").collect()) == fact_before
     again = run_refresh(spark, layout, warehouse, raise_on_failure=False)
@@ -48,14 +49,14 @@ def test_failed_refresh_keeps_previous_tables(spark, warehouse):
 
 
 def test_raising_happens_after_the_report_is_stored(spark, warehouse):
-    layout = Layout(data_dir("sf0.001"))
+    layout = Layout.discover(spark, data_dir("sf0.001"))
     with pytest.raises(ChecksFailed):
         run_refresh(spark, layout, warehouse, raise_on_failure=True)
     assert spark.table("marts.quality_report").count() == 18
 
 
 def test_views_follow_later_loads(spark, warehouse):
-    small = Layout(data_dir("sf0.001"))
+    small = Layout.discover(spark, data_dir("sf0.001"))
     load_raw_tables(spark, small, warehouse)
     publish_model_views(spark)
     before = {r.view_name: r.row_count for r in model_view_counts(spark).collect()}
@@ -76,7 +77,7 @@ def test_schema_change_replaces_catalog_entry(spark, warehouse):
 
 
 def test_corrupt_trip_file_fails_refresh_without_publishing(spark, warehouse, scratch_dir):
-    small = Layout(data_dir("sf0.001"))
+    small = Layout.discover(spark, data_dir("sf0.001"))
     run_refresh(spark, small, warehouse, raise_on_failure=False)
     locations = {t: warehouse.location(t) for t in (RAW_TRIPS_TABLE, FACT_TABLE, ZONE_DIM_TABLE)}
     folder = os.path.join(scratch_dir, "landing")
@@ -88,6 +89,26 @@ def test_corrupt_trip_file_fails_refresh_without_publishing(spark, warehouse, sc
     with open(os.path.join(folder, "trips_feb.parquet"), "wb") as fh:
         fh.write(b"PAR1 this is not a parquet file PAR1")
     with pytest.raises(Exception):
-        run_refresh(spark, Layout(folder), warehouse, raise_on_failure=False)
+        run_refresh(spark, Layout.discover(spark, folder), warehouse, raise_on_failure=False)
     assert {t: warehouse.location(t) for t in locations} == locations
     assert spark.table(FACT_TABLE).count() > 0
+
+
+def test_stop_between_two_table_switches_shows_no_mix(spark, warehouse, monkeypatch):
+    tables = ("marts.switch_a", "marts.switch_b")
+    version = lambda n: {t: warehouse.write(spark.range(n), t) for t in tables}
+    warehouse.publish(version(2))
+    repoint = Warehouse.repoint
+
+    def stop_after_first(self, versions):
+        repoint(self, dict(list(versions.items())[:1]))
+        raise Interrupted
+
+    monkeypatch.setattr(Warehouse, "repoint", stop_after_first)
+    with pytest.raises(Interrupted):
+        warehouse.publish(version(3))
+    monkeypatch.undo()
+    assert [warehouse.row_count(t) for t in tables] == [3, 3]
+    assert spark.table(tables[1]).count() == 2  # the catalog is behind until the next run
+    warehouse.finish_publishing()
+    assert spark.table(tables[1]).count() == 3

@@ -11,7 +11,7 @@ from tripmart.jobs import sketches
 
 def test_distinct_counts_within_five_percent(spark):
     folder = data_dir("sf0.001")
-    fact = facts(spark, Layout(folder))
+    fact = facts(spark, Layout.discover(spark, folder))
     exact = fact.agg(*[F.count_distinct(F.col(c)).alias(c) for c in fact.columns]).first().asDict()
     got = {r.column_name: r.approx_distinct for r in sketches.approx_distinct_counts(spark, folder).collect()}
     assert set(got) == set(fact.columns)
@@ -21,7 +21,7 @@ def test_distinct_counts_within_five_percent(spark):
 
 def test_heavy_hitters_bounds(spark):
     folder = data_dir("sf0.001")
-    fact = facts(spark, Layout(folder))
+    fact = facts(spark, Layout.discover(spark, folder))
     n = fact.count()
     exact = {r.pickup_zone: r["count"] for r in fact.groupBy("pickup_zone").count().collect()}
     got = {r.pickup_zone: r.approx_trip_count for r in sketches.approx_top_pickup_zones(spark, folder).collect()}
@@ -39,7 +39,7 @@ def test_approx_quartiles_on_trip_tables_within_rank_bound(spark):
     from tripmart.jobs.layout import source_tables
 
     folder = data_dir("sf0.001")
-    tables = source_tables(spark, Layout(folder))
+    tables = source_tables(spark, Layout.discover(spark, folder))
     got = sketches.approx_profile_numeric(spark, folder).collect()
     assert got
     for r in got:

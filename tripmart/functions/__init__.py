@@ -1,44 +1 @@
 """Column expressions: null markers, trip keys, durations, calendar weeks, exact money."""
-
-from tripmart.functions.clock import (
-    micros_to_ntz,
-    minute_index,
-    month_start,
-    ntz_to_micros,
-    trip_duration_minutes,
-    week_start,
-)
-from tripmart.functions.keys import amount_text, integer_text, key_text, surrogate_key, timestamp_text
-from tripmart.functions.money import exact_sum, to_cents
-from tripmart.functions.nulls import (
-    MISSING_VALUE_TOKENS,
-    TEXT_NULL_MARKERS,
-    fill_unknown,
-    nan_to_null,
-    normalize_nulls,
-    null_missing_tokens,
-    null_text_markers,
-)
-
-__all__ = [
-    "MISSING_VALUE_TOKENS",
-    "TEXT_NULL_MARKERS",
-    "amount_text",
-    "exact_sum",
-    "fill_unknown",
-    "integer_text",
-    "key_text",
-    "micros_to_ntz",
-    "minute_index",
-    "month_start",
-    "nan_to_null",
-    "normalize_nulls",
-    "ntz_to_micros",
-    "null_missing_tokens",
-    "null_text_markers",
-    "surrogate_key",
-    "timestamp_text",
-    "to_cents",
-    "trip_duration_minutes",
-    "week_start",
-]

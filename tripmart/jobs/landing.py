@@ -9,6 +9,7 @@ from tripmart.plans.warehouse import new_run_folder
 from tripmart.sources import landing
 from tripmart.streaming.landing import FileLedger, ingest_handler
 from tripmart.streaming.sinks import run_to_completion
+from tripmart.streaming.sources import file_stream
 
 
 def _notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +36,6 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     ledger = FileLedger(spark, f"{run}/taken")
     schema = spark.read.parquet(layout.notices_path).schema
     for _ in range(2):  # the second run resumes from the checkpoint and must add nothing
-        stream = spark.readStream.schema(schema).option("pathGlobFilter", layout.notices_file).parquet(folder)
+        stream = file_stream(spark, folder, layout.notices_file, schema)
         run_to_completion(stream, f"{run}/checkpoint", [ingest_handler(ledger)])
     return ledger.taken()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,10 @@ from tripmart.sources.conform import read_trip_files
 from tripmart.sources.zones import conform_zones, read_lookup_text, scan_zone_csv
 
 
+#: Year of the trip files whose names give a month only.
+UNDATED_YEAR = 2024
+
+
 @dataclass(frozen=True)
 class TripFile:
     name: str
@@ -26,12 +30,7 @@ class TripFile:
 @dataclass(frozen=True)
 class Layout:
     folder: str
-    trip_files: tuple[TripFile, ...] = field(
-        default=(
-            TripFile("trips_jan.parquet", dt.date(2024, 1, 1)),
-            TripFile("trips_feb.parquet", dt.date(2024, 2, 1)),
-        )
-    )
+    trip_files: tuple[TripFile, ...] = ()
     zone_file: str = "zone_lookup.parquet"
     notices_file: str = "landing_files.parquet"
 
@@ -55,18 +54,21 @@ class Layout:
 
     @classmethod
     def discover(
-        cls, spark: SparkSession, folder: str, pattern: str = "trips_*.parquet", year: int | None = None, **kwargs
+        cls, spark: SparkSession, folder: str, pattern: str = "trips_*.parquet", year: int = UNDATED_YEAR, **kwargs
     ) -> Layout:
-        """A layout whose trip files are the folder's files matching ``pattern``.
+        """The layout of a folder with all its monthly trip files, earliest month first.
 
-        Each file's month comes from a 'YYYY-MM' in its name, or from an English
-        month abbreviation ('jan' ... 'dec') together with ``year``.
+        A month is one Parquet file or a folder of part files. Which month it covers
+        comes from a 'YYYY-MM' in its name, or from an English month abbreviation
+        ('jan' ... 'dec') and ``year``; a name that tells no month is an error.
         """
-        listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{pattern}").select("path")
-        names = sorted({r.path.rstrip("/").rsplit("/", 1)[-1] for r in listing.collect()})
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+        found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(root)
+        names = [status.getPath().getName() for status in found or ()]
         if not names:
             raise FileNotFoundError(f"no trip files matching {pattern} in {folder}")
-        return cls(folder, trip_files=tuple(TripFile(n, month_of(n, year)) for n in names), **kwargs)
+        months = sorted((month_of(n, year), n) for n in names)
+        return cls(folder, trip_files=tuple(TripFile(n, month) for month, n in months), **kwargs)
 
 
 # Month abbreviations as they appear in monthly file names.

@@ -14,11 +14,11 @@ from tripmart.schemas import RAW_ZONE_COLUMNS
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return source_tables(spark, Layout(folder))
+    return source_tables(spark, Layout.discover(spark, folder))
 
 
 def _trip_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    layout = Layout(folder)
+    layout = Layout.discover(spark, folder)
     return {f.name.rsplit(".", 1)[0]: spark.read.parquet(layout.path(f.name)) for f in layout.trip_files}
 
 
@@ -48,7 +48,7 @@ def profile_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_categorical(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder)
-    zone = Layout(folder).zone_file.rsplit(".", 1)[0]
+    zone = Layout.discover(spark, folder).zone_file.rsplit(".", 1)[0]
     # The lookup's text columns are profiled whatever type inference gives them.
     tables[zone] = tables[zone].select(*[c for c in RAW_ZONE_COLUMNS[1:]])
     return profiling.profile_categorical(spark, tables)
@@ -59,5 +59,5 @@ def profile_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    layout = Layout(folder)
+    layout = Layout.discover(spark, folder)
     return profiling.preview_rows(spark.read.parquet(layout.trip_paths[0]))

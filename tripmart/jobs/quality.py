@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.jobs.layout import Layout, raw_trips, raw_zones
 from tripmart.operators import checks
 from tripmart.plans import models
+from tripmart.session import stored
 
 
 def model_frames(raw_trip_rows: DataFrame, raw_zone_rows: DataFrame) -> dict[str, DataFrame]:
@@ -23,7 +24,7 @@ def model_frames(raw_trip_rows: DataFrame, raw_zone_rows: DataFrame) -> dict[str
 
 
 def _models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    layout = Layout(folder)
+    layout = Layout.discover(spark, folder)
     return model_frames(raw_trips(spark, layout), raw_zones(spark, layout))
 
 
@@ -39,5 +40,12 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     return checks.accepted_value_violations(_models(spark, folder))
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.quality_report(_models(spark, folder))
+def quality_report(spark: SparkSession, folder: str, raise_on_failure: bool = False) -> DataFrame:
+    """The report of all 18 checks.
+
+    With raise_on_failure a failing check raises ChecksFailed once the report is
+    stored, so a scheduler sees the run fail.
+    """
+    report = stored(checks.quality_report(_models(spark, folder)), "quality-report")
+    checks.raise_if_failed(report, raise_on_failure)
+    return report

@@ -9,7 +9,7 @@ from tripmart.operators import reports
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return facts(spark, Layout(folder))
+    return facts(spark, Layout.discover(spark, folder))
 
 
 def weekly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:

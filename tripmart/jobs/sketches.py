@@ -9,12 +9,12 @@ from tripmart.operators import sketches
 
 
 def approx_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_profile_numeric(source_tables(spark, Layout(folder)))
+    return sketches.approx_profile_numeric(source_tables(spark, Layout.discover(spark, folder)))
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_counts(facts(spark, Layout(folder)))
+    return sketches.approx_distinct_counts(facts(spark, Layout.discover(spark, folder)))
 
 
 def approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_hitters(facts(spark, Layout(folder)), "pickup_zone")
+    return sketches.heavy_hitters(facts(spark, Layout.discover(spark, folder)), "pickup_zone")

@@ -84,7 +84,7 @@ def staged_trips_pass(
 
 
 def stream_stage_trips(spark: SparkSession, folder: str) -> DataFrame:
-    layout, run = Layout(folder), new_run_folder(spark, "stream-staging")
+    layout, run = Layout.discover(spark, folder), new_run_folder(spark, "stream-staging")
     staged_trips_pass(spark, layout, run)
     return staged_trips_pass(spark, layout, run)
 
@@ -110,7 +110,7 @@ def weekly_volume_pass(spark: SparkSession, layout: Layout, run: str, max_files_
 
 
 def stream_weekly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
-    layout, run = Layout(folder), new_run_folder(spark, "stream-weekly")
+    layout, run = Layout.discover(spark, folder), new_run_folder(spark, "stream-weekly")
     weekly_volume_pass(spark, layout, run)
     return weekly_volume_pass(spark, layout, run)
 
@@ -136,7 +136,7 @@ def borough_revenue_pass(spark: SparkSession, layout: Layout, run: str, max_file
 
 
 def stream_revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    layout, run = Layout(folder), new_run_folder(spark, "stream-revenue")
+    layout, run = Layout.discover(spark, folder), new_run_folder(spark, "stream-revenue")
     borough_revenue_pass(spark, layout, run)
     return borough_revenue_pass(spark, layout, run)
 
@@ -215,7 +215,7 @@ def _staged_check_rows(snap: DataFrame) -> DataFrame:
 
 
 def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
-    layout, run = Layout(folder), new_run_folder(spark, "stream-quality")
+    layout, run = Layout.discover(spark, folder), new_run_folder(spark, "stream-quality")
     quality_counts_pass(spark, layout, run)
     return quality_counts_pass(spark, layout, run)
 
@@ -241,6 +241,6 @@ def load_counts_pass(spark: SparkSession, layout: Layout, run: str, max_files_pe
 
 
 def stream_load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    layout, run = Layout(folder), new_run_folder(spark, "stream-load")
+    layout, run = Layout.discover(spark, folder), new_run_folder(spark, "stream-load")
     load_counts_pass(spark, layout, run)
     return load_counts_pass(spark, layout, run)

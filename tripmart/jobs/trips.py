@@ -7,8 +7,6 @@ stored rows.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from tripmart.jobs.layout import Layout, raw_trips, raw_zones, staged_trips, sta
 from tripmart.operators import dedup, validity
 from tripmart.operators.lookup import join_zone_role, zone_side_is_small
 from tripmart.plans import models
+from tripmart.plans.loading import loaded_row_counts, report_loaded_rows
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import (
     RAW_SURVIVOR_ORDER,
@@ -31,16 +30,14 @@ from tripmart.schemas import (
 from tripmart.sources.conform import schema_drift
 from tripmart.sources.zones import zone_conflicts
 
-LOG = logging.getLogger(__name__)
-
 RAW_TRIPS = "raw.yellow_trips"
 RAW_ZONES = "raw.taxi_zones"
 FACT = "marts.fct_trips"
 ZONE_DIM = "marts.dim_zones"
 
 
-def _layout(folder: str) -> Layout:
-    return Layout(folder)
+def _layout(spark: SparkSession, folder: str) -> Layout:
+    return Layout.discover(spark, folder)
 
 
 # --- loading -------------------------------------------------------------------------------
@@ -69,22 +66,9 @@ def load_trips_only(spark: SparkSession, layout: Layout, warehouse: Warehouse |
     return version
 
 
-def report_loaded_rows(spark: SparkSession, version: str) -> dict[str, int]:
-    """Rows loaded per source file, read back from the written version (one row per file) and logged."""
-    counts = {r.file_name: r.row_count for r in loaded_row_counts(spark.read.parquet(version)).collect()}
-    for name, rows in sorted(counts.items()):
-        LOG.info("loaded %s: %d rows", name, rows)
-    return counts
-
-
-def loaded_row_counts(raw: DataFrame) -> DataFrame:
-    """Rows per source file of a loaded raw trip table."""
-    return raw.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def load_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Land every trip file in the raw trips table (replacing it) and return its rows."""
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     wh = Warehouse(spark)
     load_trips_only(spark, layout, wh)
     return wh.table(RAW_TRIPS).select(*RAW_TRIP_COLUMNS)
@@ -93,13 +77,13 @@ def load_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
 def load_raw_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Land the zone lookup in the raw zones table (replacing it) and return its rows."""
     wh = Warehouse(spark)
-    wh.write_and_publish({RAW_ZONES: raw_zones(spark, _layout(folder))})
+    wh.write_and_publish({RAW_ZONES: raw_zones(spark, _layout(spark, folder))})
     return wh.table(RAW_ZONES)
 
 
 def full_refresh_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Run the full raw load twice; each run's table sizes show replacement, not appending."""
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     wh = Warehouse(spark)
     rows = []
     for run in (1, 2):
@@ -111,13 +95,13 @@ def full_refresh_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """The January file with NaN and the 'nan'/'NaT' text markers as NULL; types kept."""
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     return normalize_nulls_df(spark.read.parquet(layout.trip_paths[0]))
 
 
 def union_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
     """Both trip files conformed to the raw types and appended, with their file name."""
-    raw = raw_trips(spark, _layout(folder), null_markers=False, with_source=True)
+    raw = raw_trips(spark, _layout(spark, folder), null_markers=False, with_source=True)
     return raw.select(
         F.col(SOURCE_FILE).alias("file_name"), "VendorID", "passenger_count", "RatecodeID", "Airport_fee"
     )
@@ -125,30 +109,30 @@ def union_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each trip file contributes to a load."""
-    return loaded_row_counts(raw_trips(spark, _layout(folder), with_source=True))
+    return loaded_row_counts(raw_trips(spark, _layout(spark, folder), with_source=True))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip file's physical columns against the raw schema."""
-    return schema_drift(spark, _layout(folder).trip_paths)
+    return schema_drift(spark, _layout(spark, folder).trip_paths)
 
 
 # --- staging and models ----------------------------------------------------------------------
 
 
 def filter_valid_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return validity.filter_valid_trips(raw_trips(spark, _layout(folder)))
+    return validity.filter_valid_trips(raw_trips(spark, _layout(spark, folder)))
 
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the validity rule drops, with reasons; also stored as the quarantine table."""
     wh = Warehouse(spark)
-    wh.write_and_publish({"raw.rejected_trips": validity.rejected_trips(raw_trips(spark, _layout(folder)))})
+    wh.write_and_publish({"raw.rejected_trips": validity.rejected_trips(raw_trips(spark, _layout(spark, folder)))})
     return wh.table("raw.rejected_trips")
 
 
 def rank_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = models.ranked_valid_trips(raw_trips(spark, _layout(folder)))
+    ranked = models.ranked_valid_trips(raw_trips(spark, _layout(spark, folder)))
     return ranked.select(*TRIP_KEY, "tip_amount", "payment_type", "row_num")
 
 
@@ -159,26 +143,26 @@ RAW_TIE_BREAKERS = ["store_and_fwd_flag", "improvement_surcharge", "Airport_fee"
 
 def deduplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid raw rows, one per trip key, all 19 raw columns."""
-    valid = validity.filter_valid_trips(raw_trips(spark, _layout(folder)))
+    valid = validity.filter_valid_trips(raw_trips(spark, _layout(spark, folder)))
     return dedup.deduplicate(valid, RAW_TRIP_KEY, RAW_SURVIVOR_ORDER + RAW_TIE_BREAKERS)
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Staged trips, also exposed to the session as the view stg_yellow_trips."""
-    df = staged_trips(spark, _layout(folder))
+    df = staged_trips(spark, _layout(spark, folder))
     df.createOrReplaceTempView("stg_yellow_trips")
     return df
 
 
 def stage_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Staged zones, also exposed to the session as the view stg_taxi_zones."""
-    df = staged_zones(spark, _layout(folder))
+    df = staged_zones(spark, _layout(spark, folder))
     df.createOrReplaceTempView("stg_taxi_zones")
     return df
 
 
 def _zone_join(spark: SparkSession, folder: str, role: str) -> DataFrame:
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     zones = staged_zones(spark, layout)
     joined = join_zone_role(staged_trips(spark, layout), zones, role, zone_side_is_small(zones))
     return joined.select(*TRIP_KEY, f"{role}_borough", f"{role}_zone", f"{role}_service_zone")
@@ -194,7 +178,7 @@ def join_dropoff_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched trips, also exposed to the session as the view int_trips_with_zones."""
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     df = models.enrich_trips(staged_trips(spark, layout), staged_zones(spark, layout))
     df.createOrReplaceTempView("int_trips_with_zones")
     return df
@@ -207,23 +191,23 @@ def _facts(spark: SparkSession, layout: Layout) -> DataFrame:
 def build_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact and store it as marts.fct_trips, replacing the previous version."""
     wh = Warehouse(spark)
-    wh.write_and_publish({FACT: _facts(spark, _layout(folder))})
+    wh.write_and_publish({FACT: _facts(spark, _layout(spark, folder))})
     return wh.table(FACT)
 
 
 def build_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Store the zone dimension as marts.dim_zones, replacing the previous version."""
     wh = Warehouse(spark)
-    wh.write_and_publish({ZONE_DIM: models.zone_dimension(staged_zones(spark, _layout(folder)))})
+    wh.write_and_publish({ZONE_DIM: models.zone_dimension(staged_zones(spark, _layout(spark, folder)))})
     return wh.table(ZONE_DIM)
 
 
 def surrogate_trip_key(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_trips(spark, _layout(folder)).select(*TRIP_KEY, trip_id().alias("trip_id"))
+    return staged_trips(spark, _layout(spark, folder)).select(*TRIP_KEY, trip_id().alias("trip_id"))
 
 
 def _durations(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_trips(spark, _layout(folder)).select(
+    return staged_trips(spark, _layout(spark, folder)).select(
         trip_id().alias("trip_id"),
         "pickup_datetime",
         "dropoff_datetime",
@@ -248,7 +232,7 @@ def zone_match_rates(spark: SparkSession, folder: str) -> DataFrame:
     Zone ids are deduplicated before the join (a semi-join), so an id listed twice
     still counts its trips once.
     """
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     trips = staged_trips(spark, layout).select("pickup_location_id", "dropoff_location_id")
     ids = staged_zones(spark, layout).where(F.col("location_id").isNotNull()).select("location_id").distinct()
     small = zone_side_is_small(ids)
@@ -286,7 +270,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     One job: the five counts are unioned aggregates over one plan, and Spark reuses
     the shared scan and deduplication shuffle between them.
     """
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     raw = raw_trips(spark, layout)
     valid = validity.filter_valid_trips(raw)
     staged = models.stage_trips(raw)
@@ -303,7 +287,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Trip keys held by two or more raw rows, with copies and distinct full rows."""
-    raw = raw_trips(spark, _layout(folder))
+    raw = raw_trips(spark, _layout(spark, folder))
     groups = dedup.duplicate_groups(raw, RAW_TRIP_KEY, RAW_TRIP_COLUMNS)
     renames = dict(STAGED_TRIP_RENAMES)
     return groups.select(*[F.col(c).alias(renames[c]) for c in RAW_TRIP_KEY], "copies", "distinct_rows")
@@ -311,7 +295,7 @@ def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows whose pickup month differs from the month their file covers."""
-    layout = _layout(folder)
+    layout = _layout(spark, folder)
     raw = raw_trips(spark, layout, with_source=True)
     periods = layout.periods()
     period = F.lit(None).cast("date")
@@ -326,9 +310,9 @@ def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The zone lookup read as its CSV: missing tokens NULL, column types inferred."""
-    return zone_lookup_typed(spark, _layout(folder))
+    return zone_lookup_typed(spark, _layout(spark, folder))
 
 
 def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Zone ids listed more than once in the lookup, with each listing, to fix at the source."""
-    return zone_conflicts(raw_zones(spark, _layout(folder)))
+    return zone_conflicts(raw_zones(spark, _layout(spark, folder)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,13 +271,12 @@ def profile_directory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> D
 
 
 def preview_rows(df: DataFrame, n: int = 3) -> DataFrame:
-    """The first n rows of a single file in stored order, with their row index."""
-    idx = F.col("_metadata.row_index")
-    return (
-        df.select(idx.cast("int").alias("row_index"), *[F.col(f"`{c}`") for c in df.columns])
-        .where(idx < n)
-        .orderBy("row_index")
-    )
+    """The first n rows in stored order, with their row index; part files follow one another by name."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    at = F.struct("_metadata.file_path", "_metadata.row_index")
+    first = df.where(F.col("_metadata.row_index") < n).select(at.alias("_at"), *columns).orderBy("_at").limit(n)
+    index = (F.row_number().over(Window.orderBy("_at")) - 1).alias("row_index")
+    return first.select(index, *columns).orderBy("row_index")
 
 
 def profile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

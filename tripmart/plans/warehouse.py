@@ -1,10 +1,12 @@
 """A versioned Parquet warehouse behind catalog tables.
 
 Every write goes to a fresh folder ``<root>/<database>/<table>/v-<time>-<id>``.
-Nothing is visible until ``publish`` repoints the catalog tables at the new
-folders, which happens only after all writes of a run succeeded. A run that
-fails midway therefore leaves the previous version of every table readable and
-no partial rows visible; a rerun simply writes new folders.
+``publish``, called only after all writes of a run succeeded, names the folders
+that now count in one small manifest file. Writing that file is the switch: readers
+that come through ``Warehouse.table`` see all tables of the run or none of them.
+The catalog tables are repointed right after; if a run stops in between, the next
+one finishes the job. A run that fails midway therefore leaves the previous
+version of every table readable and no partial rows visible.
 
 The root defaults to a folder inside the session's ``spark.checkpoint.dir``,
 the shared folder a cluster names for durable intermediate data.
@@ -12,6 +14,7 @@ the shared folder a cluster names for durable intermediate data.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Mapping
@@ -70,11 +73,46 @@ class Warehouse:
         for db in databases:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{_quote(f'{self.root}/{db}.db')}'")
 
+    def _folder(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def published(self) -> dict[str, str]:
+        """The folder of each published table, from the newest manifest."""
+        folder, fs = self._folder("manifests")
+        files = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        complete = [p for p in files if p.getName().endswith(".json")]
+        if not complete:
+            return {}
+        stream = fs.open(max(complete, key=lambda p: p.getName()))
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def publish(self, versions: Mapping[str, str]) -> None:
-        """Point each table at its new folder, creating the table if it is missing.
+        """Make the given folders the current versions of their tables, all at once.
 
         Call only after every write of the run succeeded.
         """
+        name = f"manifests/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        draft, fs = self._folder(f"{name}.draft")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(self.published() | dict(versions)).encode()))
+        out.close()
+        fs.rename(draft, self._folder(f"{name}.json")[0])
+        self.repoint(versions)
+
+    def finish_publishing(self) -> None:
+        """Repoint the catalog tables that an interrupted run left at older versions."""
+        self.repoint({t: path for t, path in self.published().items() if not self._at(t, path)})
+
+    def _at(self, table: str, path: str) -> bool:
+        location = self.location(table)
+        return location is not None and location.removeprefix("file:") == path.removeprefix("file:")
+
+    def repoint(self, versions: Mapping[str, str]) -> None:
+        """Point each catalog table at its folder, creating the table if it is missing."""
         self.ensure_databases(*{t.split(".")[0] for t in versions})
         for table, path in versions.items():
             if self.exists(table) and self.spark.table(table).schema == self.spark.read.parquet(path).schema:
@@ -94,7 +132,8 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         """The published version of a table, pinned to its current folder."""
-        return self.spark.table(table)
+        path = self.published().get(table)
+        return self.spark.read.parquet(path) if path else self.spark.table(table)
 
     def row_count(self, table: str) -> int:
-        return self.spark.table(table).count()
+        return self.table(table).count()

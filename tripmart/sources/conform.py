@@ -50,6 +50,13 @@ def _convert(c: Column, source: T.DataType, target: T.DataType, null_markers: bo
     return c.cast(target)
 
 
+def source_name() -> Column:
+    """The monthly file a scanned row comes from; part files carry the name of their month's folder."""
+    path = F.col("_metadata.file_path")
+    folder = F.nullif(F.regexp_extract(path, r"([^/]+\.parquet)/[^/]+$", 1), F.lit(""))
+    return F.coalesce(folder, F.col("_metadata.file_name"))
+
+
 def conform_trips(df: DataFrame, null_markers: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Select the 19 raw trip columns from a file's columns, matched by name ignoring case.
 
@@ -81,7 +88,7 @@ def read_trip_files(
 ) -> DataFrame:
     """Union of the trip files conformed to the raw schema.
 
-    With ``with_source`` a ``source_file`` column carries each row's file base name.
+    With ``with_source`` a ``source_file`` column names the monthly file or folder of each row.
     The result is independent of the order of ``paths``.
     """
     if not paths:
@@ -91,7 +98,7 @@ def read_trip_files(
         df = spark.read.schema(schema).parquet(*group)
         keep = []
         if with_source:
-            df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+            df = df.withColumn(SOURCE_FILE, source_name())
             keep = [SOURCE_FILE]
         parts.append(conform_trips(df, null_markers=null_markers, keep=keep))
     out = parts[0]

@@ -102,7 +102,7 @@ def conform_zones(cells: DataFrame) -> DataFrame:
         src = by_lower.get(name.lower())
         c = F.col(f"`{src}`") if src else F.lit(None).cast("string")
         if name == "LocationID":
-            c = F.round(c.try_cast("double"), 0).try_cast("bigint")
+            c = F.coalesce(c.try_cast("bigint"), F.round(c.try_cast("double"), 0).try_cast("bigint"))
         cols.append(c.alias(name))
     return cells.select(*cols)
 

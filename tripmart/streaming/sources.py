@@ -9,20 +9,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.schemas import SOURCE_FILE
-from tripmart.sources.conform import conform_trips
+from tripmart.sources.conform import conform_trips, source_name
+
+#: A file moved into a folder keeps its old modification time, and must be taken however old it is.
+ANY_AGE = "36500d"
 
 
 def file_stream(
     spark: SparkSession, folder: str, name_glob: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New Parquet files of one physical schema in a folder, matched by file-name glob."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    """New Parquet files of one physical schema in a folder, matched by file-name glob.
+
+    A match may also be a folder of part files.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name_glob}")
 
 
 def trip_stream(
@@ -39,7 +44,7 @@ def trip_stream(
     parts = []
     for glob, schema in sources:
         s = file_stream(spark, folder, glob, schema, max_files_per_trigger)
-        s = s.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+        s = s.withColumn(SOURCE_FILE, source_name())
         parts.append(conform_trips(s, null_markers=True, keep=[SOURCE_FILE]))
     out = parts[0]
     for p in parts[1:]:
