@@ -35,9 +35,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
+def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, after lower-casing A-Z."""
-    words = text.translate(LOWER).split()
+    words = text.encode().translate(LOWER).split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
