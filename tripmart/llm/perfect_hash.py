@@ -12,7 +12,7 @@ import numpy as np
 
 from tripmart.llm.text import mix
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
 
 
 def fingerprints(keys: np.ndarray) -> np.ndarray:
@@ -45,7 +45,8 @@ class PerfectHash:
 
     @staticmethod
     def _at(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys + np.uint64(level + 1) * _STEP) % np.uint64(size)).astype(np.int64)
+        step = np.uint64((level + 1) * _STEP % (1 << 64))
+        return (mix(keys + step) % np.uint64(size)).astype(np.int64)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key; for other keys any slot, or -1."""
