@@ -17,8 +17,11 @@ commits the table as a whole, so a lost executor leaves no half-written shard.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +38,7 @@ SHARD_TOKENS = 1 << 20
 #: Stands for NULL among the ids of a shard.
 NO_ID = -(1 << 63)
 #: Words whose token ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 SHARD_SCHEMA = (
     "part int, number int, first_id long, last_id long, n_tokens long, tokens binary, ids binary, ends binary, "
@@ -56,14 +59,22 @@ class Encoder:
         if not self.by_word:
             yield from self._encode(texts)
             return
-        for text in texts:
-            words = text.encode().split()
-            if new := [w for w in set(words) if w not in self.known]:
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, self._encode([w.decode() for w in new])))
-            yield b"".join(map(self.known.__getitem__, words))
+        for some in batched(texts, 64):
+            split = [text.encode().split() for text in some]
+            words = set(chain.from_iterable(split))
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            new = [w for w in words if w not in self.known]
+            self.known.update(zip(new, self._encode([w.decode() for w in new])))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str, by_word: bool) -> Encoder:
+    """The encoder of a Python worker, which keeps its known words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker for each core
+    return Encoder(tokenizer, by_word)
 
 
 def _shard(part: int, number: int, ids: list[int], encoded: list[bytes]) -> tuple:
@@ -118,7 +129,7 @@ def write_token_shards(
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = Encoder(tokenizer.value, by_word), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(tokenizer.value, by_word), TaskContext.get().partitionId()
         number, ids, encoded, size = 0, [], [], 0
         for batch in batches:
             for doc, tokens in zip(batch["id"].tolist(), encoder.encode(batch["text"].tolist())):
