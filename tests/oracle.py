@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trips_jan", "trips_feb", "zone_lookup", "landing_files")
+TABLES = ("trips_jan", "trips_feb", "zone_lookup", "landing_files", "landing_rows")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

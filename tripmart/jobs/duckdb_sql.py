@@ -513,11 +513,13 @@ GROUP BY path"""
 READERS_SQL = """SELECT DISTINCT path, CASE WHEN ends_with(path, '.parquet') THEN 'parquet'
   WHEN ends_with(path, '.csv') THEN 'csv' END AS reader FROM landing_files"""
 
-INGESTED_FILES_SQL = f"""SELECT path, arg_min_null(notice_id, (noticed_at, notice_id)) AS notice_id,
+INGESTED_FILES_SQL = f"""SELECT f.path, notice_id, noticed_at, size_bytes, count(r.record_id) AS rows_landed FROM (
+SELECT path, arg_min(modified_at, (noticed_at, notice_id)) AS modified_at, arg_min_null(notice_id, (noticed_at, notice_id)) AS notice_id,
   min(noticed_at) AS noticed_at, arg_min_null(size_bytes, (noticed_at, notice_id)) AS size_bytes
 FROM landing_files
 WHERE {_IN_BATCH} AND ends_with({_NAME}, '.parquet') AND NOT starts_with({_NAME}, '_') AND NOT starts_with({_NAME}, '.')
-GROUP BY path"""
+GROUP BY path) f LEFT JOIN landing_rows r ON r.path = f.path AND r.modified_at = f.modified_at
+GROUP BY ALL"""
 
 MART_COUNTS_SQL = _with(
     "SELECT 'raw_trips' AS table_name, count(*) AS row_count FROM raw UNION ALL "

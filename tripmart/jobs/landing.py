@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.jobs.layout import Layout
 from tripmart.plans.warehouse import new_run_folder
 from tripmart.sources import landing
-from tripmart.streaming.landing import FileLedger, ingest_handler
+from tripmart.streaming.landing import FileLedger, ingest_handler, landed_row_loader
 from tripmart.streaming.sinks import run_to_completion
 from tripmart.streaming.sources import file_stream
 
@@ -25,17 +26,17 @@ def scan_by_extension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the notices, take each eligible file once, stop, restart, and return the ledger.
+    """Stream the notices, land each eligible file once, stop, restart, and return the files with their row counts.
 
-    The noticed paths name files of the landing system, not of this folder, so
-    the intake records them without loading their rows here; see
-    ``tripmart.streaming.landing.trip_file_loader`` for loading.
+    The rows of a file are those of the upload that its first notice announced.
     """
     layout = Layout(folder)
     run = new_run_folder(spark, "ingest")
     ledger = FileLedger(spark, f"{run}/taken")
+    loader = landed_row_loader(spark.read.parquet(layout.path(layout.rows_file)), f"{run}/raw")
     schema = spark.read.parquet(layout.notices_path).schema
     for _ in range(2):  # the second run resumes from the checkpoint and must add nothing
         stream = file_stream(spark, folder, layout.notices_file, schema)
-        run_to_completion(stream, f"{run}/checkpoint", [ingest_handler(ledger)])
-    return ledger.taken()
+        run_to_completion(stream, f"{run}/checkpoint", [ingest_handler(ledger, loader)])
+    landed = spark.read.parquet(f"{run}/raw").groupBy("path").agg(F.count("*").alias("rows_landed"))
+    return ledger.taken().join(landed, "path", "left").fillna(0, ["rows_landed"])

@@ -33,6 +33,7 @@ class Layout:
     trip_files: tuple[TripFile, ...] = ()
     zone_file: str = "zone_lookup.parquet"
     notices_file: str = "landing_files.parquet"
+    rows_file: str = "landing_rows.parquet"
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"

@@ -15,10 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.sources.conform import conform_trips
 from tripmart.sources.landing import BATCH_FOLDER, first_notices, is_loadable_trip_file
 from tripmart.streaming.sinks import read_if_present
 
 TAKEN_COLUMNS = ["path", "notice_id", "noticed_at", "size_bytes"]
+#: Which upload of the path was taken.
+UPLOAD = "modified_at"
 
 
 class FileLedger:
@@ -41,7 +44,7 @@ class FileLedger:
 def new_files(notices: DataFrame, earlier: DataFrame | None, folder_pattern: str = BATCH_FOLDER) -> DataFrame:
     """First notices of eligible paths not taken before."""
     eligible = notices.where(is_loadable_trip_file(F.col("path"), folder_pattern))
-    firsts = first_notices(eligible).select(*TAKEN_COLUMNS)
+    firsts = first_notices(eligible).select(*TAKEN_COLUMNS, UPLOAD)
     if earlier is None:
         return firsts
     return firsts.join(earlier.select("path"), "path", "left_anti")
@@ -77,3 +80,13 @@ def trip_file_loader(spark: SparkSession, raw_root: str) -> Callable[[DataFrame,
             read_trip_files(spark, paths, with_source=True).write.mode("overwrite").parquet(target)
 
     return load
+
+
+def landed_row_loader(landed: DataFrame, raw_root: str) -> Callable[[DataFrame, int], None]:
+    """Loader that appends the rows of the taken uploads under raw_root/batch_id=<n>, found by path and upload time."""
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        rows = landed.join(files.select("path", UPLOAD), ["path", UPLOAD])
+        conform_trips(rows, keep=["path"]).write.mode("overwrite").parquet(f"{raw_root.rstrip('/')}/batch_id={batch_id}")
+
+    return load
