@@ -11,8 +11,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import golden_raw_trips
+from tests.fixtures import golden_raw_trips, golden_raw_zones
+from tripmart.plans.fact_updates import start_fact, update_fact
+from tripmart.plans.views import FACT_TABLE
+from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.landing import readers_by_path, source_inventory
+from tripmart.streaming.landed_trips import LandedTrips
 from tripmart.streaming.landing import FileLedger, ingest_handler, trip_file_loader
 from tripmart.streaming.sinks import run_to_completion
 
@@ -87,3 +91,45 @@ def test_each_file_is_taken_once_at_its_first_notice(spark, scratch_dir):
         "a.parquet": 3,
         "b.parquet": 2,
     }
+
+
+def test_fact_follows_uploads_taken_in_several_updates(spark, scratch_dir):
+    """A better copy, a late older notice and a re-upload that takes rows back; one update or three give the same fact."""
+    raw = golden_raw_trips(spark).where("total_amount IS NOT NULL")
+    better = raw.where("VendorID = 1 AND tip_amount = 1.0").withColumn("tip_amount", F.lit(0.5))
+    new = raw.where("total_amount = 25.5").limit(1).withColumn("total_amount", F.lit(26.5))
+    path = f"{B}/a.parquet"
+
+    def upload(rows, hour):
+        return rows.withColumn("path", F.lit(path)).withColumn("modified_at", F.lit(str(_t(hour))).cast("timestamp_ntz"))
+
+    uploads = upload(better.unionByName(new), 1).unionByName(upload(new, 2))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
+
+    def after(*hours):
+        start_fact(raw, golden_raw_zones(spark), wh)
+        for hour in hours:
+            current = spark.createDataFrame([(path, _t(hour))], "path string, modified_at timestamp_ntz")
+            assert update_fact(uploads, current, wh)
+            assert not update_fact(uploads, current, wh)
+        return sorted((r.total_amount, r.tip_amount) for r in wh.table(FACT_TABLE).collect())
+
+    first, second = after(1), after(2)
+    assert (10.0, 0.5) in first and (26.5, 0.0) in first
+    assert (10.0, 1.0) in second and (10.0, 0.5) not in second
+    assert after(1, 2) == second and after(2, 1) == first
+
+
+def test_landed_trips_ignore_late_older_notices(spark, scratch_dir):
+    path = f"{B}/a.parquet"
+    rows = golden_raw_trips(spark).limit(3).withColumn("path", F.lit(path)).withColumn("record_id", F.monotonically_increasing_id())
+    uploads = rows.withColumn("modified_at", F.lit(str(_t(1))).cast("timestamp_ntz")).unionByName(
+        rows.limit(1).withColumn("modified_at", F.lit(str(_t(3))).cast("timestamp_ntz"))
+    )
+    folder = os.path.join(scratch_dir, "notices")
+    landed = LandedTrips(spark, os.path.join(scratch_dir, "run"), uploads)
+    for notice in ((2, _t(4), path, 1, _t(3)), (1, _t(2), path, 3, _t(1)), (3, _t(5), path, 3, _t(1))):
+        _notices(spark, [notice]).write.mode("append").parquet(folder)
+        landed.take(spark.readStream.schema(NOTICE_SCHEMA).parquet(folder))
+        landed.take(spark.readStream.schema(NOTICE_SCHEMA).parquet(folder))
+        assert landed.rows().count() == (3 if notice[0] == 3 else 1)

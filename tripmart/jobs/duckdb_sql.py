@@ -549,3 +549,53 @@ HOURLY_PROFILE_SQL = _with(
     "SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS pickup_weekday, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, "
     "count(*) AS trip_count, CAST(sum(CAST(total_amount AS DECIMAL(28,2))) AS DOUBLE) AS revenue FROM fact GROUP BY 1, 2"
 )
+
+ZONE_FLOWS_SQL = _with(
+    "SELECT pickup_zone, dropoff_zone, count(*) AS trip_count, CAST(sum(CAST(total_amount AS DECIMAL(28,2))) AS DOUBLE) AS revenue, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY pickup_zone) AS pickup_share, median(trip_duration_minutes) AS median_minutes "
+    "FROM fact GROUP BY pickup_zone, dropoff_zone"
+)
+
+_ELIGIBLE = f"{_IN_BATCH} AND ends_with({_NAME}, '.parquet') AND NOT starts_with({_NAME}, '_') AND NOT starts_with({_NAME}, '.')"
+_LANDED_COLS = _raw_select("landing_rows", True).removeprefix("SELECT 'landing_rows.parquet' AS file_name, ").removesuffix(" FROM landing_rows")
+_CURRENT_UPLOADS = f"SELECT path, arg_max(modified_at, (noticed_at, notice_id)) AS modified_at FROM landing_files WHERE {_ELIGIBLE} GROUP BY path"
+LANDED_TRIPS_SQL = f"SELECT record_id, path, {_LANDED_COLS} FROM landing_rows SEMI JOIN ({_CURRENT_UPLOADS}) USING (path, modified_at)"
+#: The fact of the monthly files and the landed trips together.
+UPDATED_FACT_SQL = TRIP_FACTS_SQL.replace(
+    RAW_TRIPS_CTE, f"{RAW_TRIPS_CTE.removesuffix(')')}  UNION ALL SELECT path, {_RAW_COLS} FROM ({LANDED_TRIPS_SQL})\n)"
+)
+UPLOAD_CHANGES_SQL = f"""WITH uploads AS (
+  SELECT path, modified_at, lag(modified_at) OVER (PARTITION BY path ORDER BY modified_at) AS previous
+  FROM (SELECT DISTINCT path, modified_at FROM landing_files WHERE {_ELIGIBLE})
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY path, modified_at, {_RAW_COLS}) AS copy
+  FROM (SELECT path, modified_at, {_LANDED_COLS} FROM landing_rows)
+),
+added AS (
+  SELECT u.path, u.modified_at, n.* EXCLUDE (path, modified_at) FROM uploads u JOIN numbered n USING (path, modified_at) WHERE previous IS NOT NULL
+),
+removed AS (
+  SELECT u.path, u.modified_at, n.* EXCLUDE (path, modified_at) FROM uploads u JOIN numbered n ON n.path = u.path AND n.modified_at = u.previous
+),
+sums AS (
+  SELECT path, modified_at, sum(b) AS rows_before, sum(a) AS rows_after, sum(CAST(total_amount AS DECIMAL(28,2)) * (a - b)) AS change
+  FROM (SELECT *, 1 AS a, 0 AS b FROM added UNION ALL SELECT *, 0, 1 FROM removed) GROUP BY path, modified_at
+),
+gained AS (SELECT path, modified_at, count(*) AS n FROM (SELECT * FROM added EXCEPT SELECT * FROM removed) GROUP BY path, modified_at),
+lost AS (SELECT path, modified_at, count(*) AS n FROM (SELECT * FROM removed EXCEPT SELECT * FROM added) GROUP BY path, modified_at)
+SELECT path, modified_at, coalesce(rows_before, 0) AS rows_before, coalesce(rows_after, 0) AS rows_after,
+       coalesce(gained.n, 0) AS rows_added, coalesce(lost.n, 0) AS rows_removed, CAST(coalesce(change, 0) AS DOUBLE) AS revenue_change
+FROM uploads LEFT JOIN sums USING (path, modified_at) LEFT JOIN gained USING (path, modified_at) LEFT JOIN lost USING (path, modified_at)
+WHERE previous IS NOT NULL"""
+
+#: Trips and zones behind a failed check are left out before the fact is built.
+CHECKED_FACT_SQL = f"""WITH {MODELS_CTE.replace("raw_zones AS (", "all_zones AS (", 1)}
+SELECT * FROM fact WHERE pickup_datetime IS NOT NULL AND payment_type BETWEEN 1 AND 6 AND total_amount IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY trip_id) = 1""".replace(
+    "valid AS (",
+    "raw_zones AS (SELECT * FROM all_zones WHERE LocationID IS NOT NULL AND coalesce(Borough, 'Unknown') IN "
+    "('Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown') "
+    "AND LocationID IN (SELECT LocationID FROM all_zones GROUP BY LocationID HAVING count(*) = 1)),\nvalid AS (",
+    1,
+)

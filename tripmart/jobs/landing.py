@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.layout import Layout
-from tripmart.plans.warehouse import new_run_folder
+from tripmart.operators.uploads import upload_changes
+from tripmart.plans.warehouse import Warehouse, new_run_folder
+from tripmart.schemas import RAW_TRIP_COLUMNS
 from tripmart.sources import landing
+from tripmart.streaming.landed_trips import LANDED_TRIPS_TABLE, LandedTrips
 from tripmart.streaming.landing import FileLedger, ingest_handler, landed_row_loader
 from tripmart.streaming.sinks import run_to_completion
 from tripmart.streaming.sources import file_stream
@@ -40,3 +43,24 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
         run_to_completion(stream, f"{run}/checkpoint", [ingest_handler(ledger, loader)])
     landed = spark.read.parquet(f"{run}/raw").groupBy("path").agg(F.count("*").alias("rows_landed"))
     return ledger.taken().join(landed, "path", "left").fillna(0, ["rows_landed"])
+
+
+def reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each repeated upload of a trip file changed against the one before it."""
+    layout = Layout(folder)
+    return upload_changes(_notices(spark, folder), spark.read.parquet(layout.path(layout.rows_file)))
+
+
+def landed_trips(spark: SparkSession, folder: str) -> LandedTrips:
+    """The landed trips after all notices of a folder, taken as a stream."""
+    layout = Layout(folder)
+    landed = LandedTrips(spark, new_run_folder(spark, "sync"), spark.read.parquet(layout.path(layout.rows_file)))
+    landed.take(file_stream(spark, folder, layout.notices_file, spark.read.parquet(layout.notices_path).schema))
+    return landed
+
+
+def sync_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the rows of every landed trip file's current upload."""
+    wh = Warehouse(spark)
+    wh.write_and_publish({LANDED_TRIPS_TABLE: landed_trips(spark, folder).rows()})
+    return wh.table(LANDED_TRIPS_TABLE).select("record_id", "path", *RAW_TRIP_COLUMNS)

@@ -1,0 +1,59 @@
+"""The landed trips, kept equal to the current upload of every landed trip file.
+
+Notices arrive in any order. Each micro-batch records the latest notice it saw per
+path and stores the rows of uploads that became current and are not stored yet. The
+current upload of a path is the one its latest notice over all batches names, so an
+older notice that arrives late changes nothing, and a file uploaded again replaces
+its earlier rows whole. A batch writes only its own folders and rewrites them when
+replayed, so a run can stop anywhere and go on.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmart.sources.conform import conform_trips
+from tripmart.sources.landing import BATCH_FOLDER, current_notices, is_loadable_trip_file
+from tripmart.streaming.sinks import read_if_present, run_to_completion
+
+LANDED_TRIPS_TABLE = "raw.landed_trips"
+UPLOAD = ["path", "modified_at"]
+
+
+class LandedTrips:
+    """Landed trips under one run folder; `uploads` holds the rows of every upload, by path and modified_at."""
+
+    def __init__(self, spark: SparkSession, root: str, uploads: DataFrame, folder_pattern: str = BATCH_FOLDER):
+        self.spark, self.root, self.uploads, self.folder_pattern = spark, root.rstrip("/"), uploads, folder_pattern
+
+    def take(self, notices: DataFrame) -> None:
+        """Process the notices that a stream of them has for this folder."""
+        run_to_completion(notices, f"{self.root}/checkpoint", [self._handle])
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        latest = current_notices(batch.where(is_loadable_trip_file(F.col("path"), self.folder_pattern)))
+        latest.write.mode("overwrite").parquet(f"{self.root}/notices/batch_id={batch_id}")
+        wanted = self.current_uploads(batch_id)
+        earlier = read_if_present(self.spark, f"{self.root}/stored")
+        if earlier is not None:
+            wanted = wanted.join(earlier.where(F.col("batch_id") < batch_id).select(*UPLOAD), UPLOAD, "left_anti")
+        # Rows first: an upload counts as stored only once its rows are.
+        fresh = conform_trips(self.uploads.join(wanted, UPLOAD, "left_semi"), keep=["record_id", *UPLOAD])
+        fresh.write.mode("overwrite").parquet(f"{self.root}/rows/batch_id={batch_id}")
+        wanted.write.mode("overwrite").parquet(f"{self.root}/stored/batch_id={batch_id}")
+
+    def current_uploads(self, last_batch: int | None = None) -> DataFrame:
+        """Path and modification time of each path's current upload, one row per path."""
+        seen = self.spark.read.parquet(f"{self.root}/notices")
+        if last_batch is not None:
+            seen = seen.where(F.col("batch_id") <= last_batch)
+        return current_notices(seen).select(*UPLOAD)
+
+    def all_rows(self) -> DataFrame:
+        """The 19 trip columns of every upload taken so far, with record_id, path and modified_at."""
+        return self.spark.read.parquet(f"{self.root}/rows").drop("batch_id")
+
+    def rows(self) -> DataFrame:
+        """Those of the current uploads alone."""
+        return self.all_rows().join(self.current_uploads(), UPLOAD, "left_semi")
