@@ -161,6 +161,16 @@ def test_source_mix(docs, empty):
     assert source_mix.take_documents(docs).columns == docs.columns
 
 
+def test_rare_sources_of_short_texts_meet_their_targets(spark):
+    common = [(k, "w " * 50, f"common{k % 2}") for k in range(3000)]
+    rare = [(3000 + k, "w " * 10, "rare") for k in range(8)] + [(3100, "w w w", "single"), (3101, "w " * 7, None)]
+    docs = spark.createDataFrame(common + rare, "doc_id long, text string, source string")
+    totals = source_mix.mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 1 for r in totals.collect())
+    times = {r.doc_id: r["count"] for r in source_mix.take_documents(docs).where("doc_id >= 3000").groupBy("doc_id").count().collect()}
+    assert times == {k: 3 for k, _, _ in rare}
+
+
 def test_apportionment_follows_the_highest_quotients():
     targets = np.array([53.0, 24.0, 23.0, 0.0])
     for seats in range(40):

@@ -1,12 +1,15 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is made of blocks of equally many words. Documents are dealt into
-shards by a hash of their id, so that each shard is a small copy of the corpus.
-In every shard the blocks are given out one by one, each to the source with the
-highest quotient target / (2 * blocks given + 1), which yields whole numbers that
-follow the targets without favouring large or small sources. A source then fills
-its blocks from its own words in the shard, laid out in a line: as often as it
-is needed over and over, and for the remainder a seeded choice of blocks.
+A source whose target is several times its size is taken whole as often as that.
+Only the words then missing are apportioned: they are given out one by one, each to
+the source with the highest quotient target / (2 * words given + 1), which yields
+whole numbers that follow the targets without favouring large or small sources.
+
+Documents are dealt into shards by a hash of their id, so that each shard is a small
+copy of the corpus. The words of a source lie in one line through all shards, and its
+missing words are spread evenly over that line. So what the shards take adds up to
+the source's number exactly, however few words it has in each. In a shard they come
+from a seeded choice of blocks.
 
 Shards are of bounded size and independent, so a source that holds most of the
 corpus is spread over all of them.
@@ -18,10 +21,11 @@ from math import gcd
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.text import word_count
+from tripmart.session import stored
 
 #: Documents in a shard, and words in a block.
 SHARD_DOCS = 500
@@ -66,20 +70,22 @@ def apportion(targets: np.ndarray, seats: int) -> np.ndarray:
     return given
 
 
-def _taken(start: np.ndarray, size: np.ndarray, line: int, quota: int, repeats: int, seed: int) -> np.ndarray:
-    """Words taken of each document of a line of `line` words, `quota` blocks of which are wanted."""
+def _chosen(start: np.ndarray, size: np.ndarray, line: int, wanted: int, seed: int) -> np.ndarray:
+    """Words chosen of each document of a line of `line` words, `wanted` in all."""
     blocks = max(1, round(line / BLOCK_WORDS))
-    rounds, extra = divmod(min(quota, repeats * blocks), blocks)
-    taken = size * rounds
-    if not extra:
-        return taken
+    edges = np.arange(blocks + 1) * line // blocks
     # A seeded order of the blocks: multiply by a number without a common factor, then shift.
     factor = next(f for f in range(blocks * 5 // 8 + seed % 7 + 1, 3 * blocks + 9) if gcd(f, blocks) == 1)
-    chosen = (np.arange(blocks) * factor + seed) % blocks < extra
-    edges = np.arange(blocks + 1) * line // blocks
-    words = np.concatenate([[0], np.cumsum(np.where(chosen, np.diff(edges), 0))])
-    up_to = lambda at: np.interp(at, edges, words)
-    return taken + np.rint(up_to(start + size) - up_to(start)).astype(np.int64)
+    order = np.argsort((np.arange(blocks) * factor + seed) % blocks)
+    length, used = np.diff(edges)[order], np.zeros(blocks, np.int64)
+    used[order] = np.clip(wanted - (length.cumsum() - length), 0, length)
+    before = used.cumsum() - used
+
+    def up_to(at: np.ndarray) -> np.ndarray:
+        block = np.minimum(np.searchsorted(edges, at, "right") - 1, blocks - 1)
+        return before[block] + np.minimum(at - edges[block], used[block])
+
+    return up_to(start + size) - up_to(start)
 
 
 def mix_sources(
@@ -95,40 +101,49 @@ def mix_sources(
 
     Sizes count words. Sources in code-point order, NULL last, get the weights in
     turn. taken is how many of the document's words the mix holds, repeats
-    counted: never more than `repeats` times its size, and for a source about its
-    target in all. Equal inputs give equal mixes. Empty texts take no part.
+    counted: never more than `repeats` times its size, and for a source its target
+    in all, rounded to whole words. Equal inputs give equal mixes. Empty texts take
+    no part.
     """
     sized = docs.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")
+        # Ids travel as text, as pandas would turn integers with a NULL among them into floats.
+        F.col(id_column).cast("string").alias("id"),
+        F.col(source_column).alias("source"),
+        word_count(F.col(text_column)).alias("size"),
+        F.xxhash64(id_column, F.lit(seed)).alias("order"),
     )
+    sized = stored(sized, "source-mix")
     # One row per source comes to the driver: names and totals, never documents.
     sources = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in sources]
     targets = source_targets(sizes, [weights[k % len(weights)] for k in range(len(sizes))], repeats)
     shards = max(1, sum(r["docs"] for r in sources) // SHARD_DOCS)
-    rate = {r["source"]: (n, t) for r, n, t in zip(sources, sizes, targets)}
+    whole = [int(target // size) if size else 0 for size, target in zip(sizes, targets)]
+    missing = np.array([target - times * size for size, target, times in zip(sizes, targets, whole)])
+    extra = apportion(missing, round(missing.sum())).tolist()
+    share = {r["source"]: s for r, *s in zip(sources, sizes, targets, whole, extra)}
 
-    def mix_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    def mix_shard(rows: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["order", "id"], ignore_index=True)
-        codes, names = pd.factorize(rows["source"], sort=True)
-        here = [(np.flatnonzero(codes == k), *rate[names[k] if k >= 0 else None]) for k in np.unique(codes)]
         size, shard = rows["size"].to_numpy(), int(rows["shard"].iloc[0])
-        lines = [int(size[at].sum()) for at, _, _ in here]
-        wanted = np.array([target * line / max(total, 1) for (_, total, target), line in zip(here, lines)])
-        quotas = apportion(wanted, round(wanted.sum() / BLOCK_WORDS))
         source_size, targets_, taken = np.zeros(len(rows), np.int64), np.zeros(len(rows)), np.zeros(len(rows), np.int64)
-        for (at, total, target), line, quota in zip(here, lines, quotas.tolist()):
+        for name, line, end in zip(lines["name"], lines["line"].tolist(), lines["end"].tolist()):
+            name = None if pd.isna(name) else name
+            at = np.flatnonzero(rows["source"].isna() if name is None else rows["source"] == name)
+            total, target, times, more = share[name]
+            wanted = end * more // max(total, 1) - (end - line) * more // max(total, 1)
             source_size[at], targets_[at] = total, target
-            taken[at] = _taken(size[at].cumsum() - size[at], size[at], line, quota, repeats, seed + shard)
+            taken[at] = times * size[at] + _chosen(size[at].cumsum() - size[at], size[at], line, wanted, seed + shard)
         out = rows[["id", "source", "size"]]
         return out.assign(source_size=source_size, target=targets_, taken=taken)
 
-    schema = f"id string, source string, size long, source_size long, target double, taken long"
-    # Ids travel as text, as pandas would turn integers with a NULL among them into floats.
-    dealt = sized.select(F.col("id").cast("string").alias("id"), "source", "size", F.xxhash64("id", F.lit(seed)).alias("order"))
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
-    mixed = dealt.groupBy("shard").applyInPandas(mix_shard, schema)
+    schema = "id string, source string, size long, source_size long, target double, taken long"
+    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
+    # Where each source's line ends in each shard: a row per shard and source.
+    lines = dealt.groupBy(F.col("shard").alias("part"), F.col("source").alias("name")).agg(F.sum("size").alias("line"))
+    lines = lines.withColumn("end", F.sum("line").over(Window.partitionBy("name").orderBy("part")))
+    mixed = dealt.groupBy("shard").cogroup(lines.groupBy("part")).applyInPandas(mix_shard, schema)
     return mixed.withColumn("id", F.col("id").cast(docs.schema[id_column].dataType)).withColumnRenamed("id", id_column)
 
 
