@@ -19,7 +19,7 @@ from tripmart.llm.decontamination import leaked_items
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.perfect_hash import PerfectHash
 from tripmart.llm.repeated_passages import remove_repeats
-from tripmart.llm.secret_scan import scan_secrets
+from tripmart.llm.secret_scan import find_candidates, scan_secrets
 from tripmart.llm.shard_tree import shard_documents
 from tripmart.llm.statistics import text_statistics
 from tripmart.llm.suffix_array import common_prefixes, suffix_array
@@ -224,3 +224,17 @@ def test_secrets(spark):
     found = {r.doc_id: r.secret for r in scan_secrets(docs, label).collect()}
     assert found == {k: k < 40 for k in range(80)}
     assert all(r.secret for r in scan_secrets(docs, F.lit(None).cast("int")).collect())
+
+
+# The credentials below are made up for the test.
+CREDENTIALS = {
+    'password = "hunter2024"': "hunter2024", "passwd: correcthorsebatterystaple.": "correcthorsebatterystaple",
+    'password = "Tr0ub4dor&3xyzzyplugh"': "Tr0ub4dor&3xyzzyplugh", "{'authToken': 'a b'}": "a b", "pwd=x!": "x!",
+    "see ftp://me:pa!ss@host/x now": "ftp://me:pa!ss@host/x", "key " + "= " + "z" * 30000: "z" * 30000, "the monkey: banana": None,
+}
+
+
+def test_values_of_credential_words_are_findings(spark):
+    docs = spark.createDataFrame(list(enumerate(CREDENTIALS)), "doc_id long, text string")
+    found = {r.id: r.value for r in find_candidates(docs).collect()}
+    assert found == {k: v for k, v in enumerate(CREDENTIALS.values()) if v}

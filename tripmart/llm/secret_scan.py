@@ -1,7 +1,9 @@
 """Secret scan with a random forest that removes false positives, in DataFrame functions and Spark's own ML.
 
 Every long unbroken string with a digit is a finding: keys and tokens, but also
-file names, numbers, addresses and identifiers. A random forest trained on
+file names, numbers, addresses and identifiers. So is whatever is assigned to a
+credential word, as passwords can be short, without digits or full of punctuation,
+and an address that holds a password. A random forest trained on
 labelled findings tells them apart by what a reviewer looks at: length, how often
 the kind of character changes, how much of it is dictionary words, whether it is
 part of a path, and the words next to it. The dictionary is made of the words that
@@ -20,12 +22,36 @@ from pyspark.sql import functions as F
 from tripmart.llm.spans import find_spans
 from tripmart.session import ScratchTables
 
-#: A run of at least 16 of these characters, a digit among them.
-FINDING = r"(?<![A-Za-z0-9_+/=.@:-])(?=[A-Za-z_+/=.@:-]*+[0-9])[A-Za-z0-9_+/=.@:-]{16,}+"
-
 #: Words that introduce a credential.
 CREDENTIAL_WORDS = ("access", "api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token")
 
+#: A credential word, also at the end of a name such as DB_PASSWORD or authToken.
+CREDENTIAL_NAME = (
+    f"(?:(?<![A-Za-z])(?i:{'|'.join(CREDENTIAL_WORDS)})|(?<=[a-z0-9])(?:{'|'.join(w.title() for w in CREDENTIAL_WORDS)}))"
+)
+
+# Lookbehinds need a limit, so at most 16 blanks stand on either side of the sign.
+_ASSIGNED = CREDENTIAL_NAME + r"[\"'`\]]{0,2}[ \t]{0,16}[:=]{1,3}>?[ \t]{0,16}"
+
+#: What is assigned to a credential word: all between quotes, or else up to white space, without closing punctuation.
+CREDENTIAL_VALUE = (
+    r"(?<=[:=>\x20\t\"'`])(?<=[:=]>?[ \t]{0,16}[\"'`]?)(?:"
+    + "|".join(f"(?<={_ASSIGNED}{q})[^{q}\\r\\n]++(?={q})" for q in "\"'`")
+    + f"|(?<={_ASSIGNED}[\"'`]?)"
+    + r"(?![=:>\"'`]|//)(?:(?![.,;)}\]\"'`]{0,4}(?:\s|$))\S)++)"
+)
+
+#: An address with a user and a password in it.
+PASSWORD_URL = r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{0,20}+://[^\s/:@\"'`]{0,200}+:[^\s/@\"'`]{1,200}+@[^\s\"'`<>]++"
+
+#: A run of at least 16 of these characters, a digit among them.
+LONG_RUN = r"(?<![A-Za-z0-9_+/=.@:-])(?=[A-Za-z_+/=.@:-]*+[0-9])[A-Za-z0-9_+/=.@:-]{16,}+"
+
+FINDING = f"{CREDENTIAL_VALUE}|{PASSWORD_URL}|{LONG_RUN}"
+
+#: Every text with a finding matches this quick test.
+MARKER = f"[A-Za-z0-9_+/=.@:-]{{16}}|://|(?i:{'|'.join(CREDENTIAL_WORDS)})[\"'`\\]]{{0,2}}[ \\t]{{0,16}}[:=]"
+
 DICTIONARY_WORDS = 2000
 
 FEATURES = (
@@ -46,7 +72,7 @@ FEATURES = (
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per finding: id, start, end (code points, end exclusive), value, before and after."""
     text = F.coalesce(text_column, F.lit(""))
-    spans = F.when(text.rlike("[A-Za-z0-9_+/=.@:-]{16}"), find_spans(text, FINDING, lambda v: F.lit(True)))
+    spans = F.when(text.rlike(MARKER), find_spans(text, FINDING, lambda v: F.lit(True)))
     return docs.select(F.col(id_column).alias("id"), F.explode(spans).alias("s")).select("id", "s.*")
 
 
