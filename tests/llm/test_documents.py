@@ -18,8 +18,9 @@ from tripmart.llm import additive_model, decision_list, personal_data, source_mi
 from tripmart.llm.decontamination import leaked_items
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.perfect_hash import PerfectHash
+from tripmart.llm.queries import clear_secrets
 from tripmart.llm.repeated_passages import remove_repeats
-from tripmart.llm.secret_scan import find_candidates, scan_secrets
+from tripmart.llm.secret_scan import find_candidates, scan_secrets, with_features
 from tripmart.llm.shard_tree import shard_documents
 from tripmart.llm.statistics import text_statistics
 from tripmart.llm.suffix_array import common_prefixes, suffix_array
@@ -238,3 +239,19 @@ def test_values_of_credential_words_are_findings(spark):
     docs = spark.createDataFrame(list(enumerate(CREDENTIALS)), "doc_id long, text string")
     found = {r.id: r.value for r in find_candidates(docs).collect()}
     assert found == {k: v for k, v in enumerate(CREDENTIALS.values()) if v}
+
+
+# The credentials and addresses below are made up for the test.
+CLEAR_CASES = {
+    "use postgres://app:s3cretPass@db.example.com/x here": ("postgres://app:s3cretPass@db.example.com/x", 1),
+    "API_KEY=9f3bc2d17aa04be1": ("9f3bc2d17aa04be1", 1), "DB_PASSWORD=hunter2024 x": ("hunter2024", 1),
+    "send Bearer eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiJhbm5hIn0.abcdefgh with it": ("eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiJhbm5hIn0.abcdefgh", None),
+    "build=2f9c41aa07be55d1c3": ("2f9c41aa07be55d1c3", None), "ask anna.berg1970@example.org.": ("anna.berg1970@example.org.", 0),
+    "see report-2-final-version.pdf there": ("report-2-final-version.pdf", 0), "at https://example.com/a1=b2": ("https://example.com/a1=b2", None),
+}
+
+
+def test_secrets_are_never_taught_as_harmless(spark):
+    docs = spark.createDataFrame(list(enumerate(CLEAR_CASES)), "doc_id long, text string")
+    rows = with_features(find_candidates(docs), []).withColumn("label", clear_secrets()).collect()
+    assert {r.id: (r.value, r.label) for r in rows} == dict(enumerate(CLEAR_CASES.values()))

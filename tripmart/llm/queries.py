@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import decision_list
 from tripmart.llm.decontamination import leaked_items
 from tripmart.llm.near_duplicates import near_duplicates
-from tripmart.llm.personal_data import KINDS, personal_data, span_text
+from tripmart.llm.personal_data import EMAIL, KINDS, personal_data, span_text
 from tripmart.llm.quality import quality_score, train_quality_model
 from tripmart.llm.repeated_passages import remove_repeats
 from tripmart.llm.secret_scan import scan_secrets
@@ -105,17 +105,28 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clear_secrets() -> Column:
+    """1 for findings that are clearly secrets, 0 for clearly harmless ones, NULL for the others.
+
+    Secrets are addresses with a password in them and what is assigned to a credential
+    word, unless it is a bare word as in running text. Plain e-mail addresses, plain numbers
+    and words among words are harmless, but never after a credential word.
+    """
+    named = (F.col("credential_word") == 1) & (F.col("assigned") == 1)
+    bare_word = (F.col("quoted") == 0) & F.col("value").rlike(r"^\p{L}+$")
+    plain = F.col("value").rlike(rf"^(?:{EMAIL}|[0-9.:+-]+)[.:]*$")
+    harmless = plain | ((F.col("between_words") == 1) & (F.col("digits") < 0.2))
+    secret = (F.col("password_url") == 1) | (named & ~bare_word)
+    return F.when(secret, 1).when(harmless & (F.col("credential_word") == 0), 0)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Strings that may be secrets, one row each, with the forest's verdict.
 
-    The folder holds no reviewed findings, so the clear cases stand in for them: a
-    value assigned to a credential word is a secret, and an address, a plain number
-    or a word among words is none. The forest decides the rest.
+    The folder holds no reviewed findings, so the clear cases stand in for them. The
+    forest decides the rest.
     """
-    named = (F.col("credential_word") == 1) & (F.col("assigned") == 1)
-    harmless = F.col("value").rlike(r"@|^[0-9.:+-]+$") | ((F.col("between_words") == 1) & (F.col("digits") < 0.2))
-    label = F.when(named, 1).when(harmless, 0)
-    return scan_secrets(read_table(spark, folder, "documents"), label)
+    return scan_secrets(read_table(spark, folder, "documents"), clear_secrets())
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

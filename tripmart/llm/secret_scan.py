@@ -33,19 +33,31 @@ CREDENTIAL_NAME = (
 # Lookbehinds need a limit, so at most 16 blanks stand on either side of the sign.
 _ASSIGNED = CREDENTIAL_NAME + r"[\"'`\]]{0,2}[ \t]{0,16}[:=]{1,3}>?[ \t]{0,16}"
 
+# Where a value without quotes starts, and each of its further characters.
+_BARE = r"(?![.,;)}\]\"'`]{0,4}(?:\s|$))\S"
+_BARE_START = r"(?![=:>\"'`]|//)" + _BARE
+
 #: What is assigned to a credential word: all between quotes, or else up to white space, without closing punctuation.
 CREDENTIAL_VALUE = (
     r"(?<=[:=>\x20\t\"'`])(?<=[:=]>?[ \t]{0,16}[\"'`]?)(?:"
     + "|".join(f"(?<={_ASSIGNED}{q})[^{q}\\r\\n]++(?={q})" for q in "\"'`")
     + f"|(?<={_ASSIGNED}[\"'`]?)"
-    + r"(?![=:>\"'`]|//)(?:(?![.,;)}\]\"'`]{0,4}(?:\s|$))\S)++)"
+    + f"{_BARE_START}(?:{_BARE})*+)"
 )
 
 #: An address with a user and a password in it.
 PASSWORD_URL = r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{0,20}+://[^\s/:@\"'`]{0,200}+:[^\s/@\"'`]{1,200}+@[^\s\"'`<>]++"
 
-#: A run of at least 16 of these characters, a digit among them.
-LONG_RUN = r"(?<![A-Za-z0-9_+/=.@:-])(?=[A-Za-z_+/=.@:-]*+[0-9])[A-Za-z0-9_+/=.@:-]{16,}+"
+_RUN = "[A-Za-z0-9_+/=.@:-]"
+_HAS_DIGIT = "(?=[A-Za-z_+/=.@:-]*+[0-9])"
+_NAME = "[A-Za-z_][A-Za-z0-9_.-]{0,60}="
+
+#: A run of at least 16 of these characters, a digit among them. Of name=value only the value is taken, if it is a
+#: finding by itself, so that the name counts as the text before it.
+LONG_RUN = (
+    f"(?:(?<!{_RUN})|(?<==)(?<=(?<!{_RUN}){_NAME})){_HAS_DIGIT}(?={_RUN}{{16}})"
+    f"(?!{_NAME}{_HAS_DIGIT}{_RUN}{{16}})(?![A-Za-z0-9_.-]{{0,60}}?{CREDENTIAL_NAME}[:=]{{1,3}}+>?{_BARE_START}){_RUN}++"
+)
 
 FINDING = f"{CREDENTIAL_VALUE}|{PASSWORD_URL}|{LONG_RUN}"
 
@@ -66,6 +78,7 @@ FEATURES = (
     "assigned",
     "quoted",
     "between_words",
+    "password_url",
 )
 
 
@@ -101,10 +114,12 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "hexadecimal": value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"),
         "dictionary_share": F.length(F.array_join(known, "")) / length,
         "in_path": value.rlike("[a-z]/[a-z]|[.][a-z]{2,4}$|@"),
-        "credential_word": F.arrays_overlap(last_words, F.array(*map(F.lit, CREDENTIAL_WORDS))),
-        "assigned": before.rlike(r"[:=]\s*[\"']?$"),
+        "credential_word": F.arrays_overlap(last_words, F.array(*map(F.lit, CREDENTIAL_WORDS)))
+        | F.col("before").rlike(_ASSIGNED + "[\"'`]?$"),
+        "assigned": before.rlike("[:=]>?\\s*[\"'`]?$"),
         "quoted": before.rlike("[\"'`]$") & after.rlike("^[\"'`]"),
         "between_words": before.rlike(r"\p{L}[.,]?\s$") & after.rlike(r"^\s\p{L}"),
+        "password_url": value.rlike(r"://[^\s/:@]*:[^\s/@]+@"),
     }
     return findings.withColumns({name: c.cast("double") for name, c in columns.items()})
 
