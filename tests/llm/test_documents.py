@@ -206,6 +206,22 @@ def test_personal_data(spark):
     assert personal_data.personal_data(docs.where("false")).count() == 0
 
 
+# The numbers below are made up for the test.
+IDENTIFIERS = {
+    "her SSN 123-45-6789 is": "123-45-6789", "the IBAN DE89370400440532013000 is": "DE89370400440532013000",
+    "the IBAN DE89 3704 0044 0532 0130 00 is": "DE89 3704 0044 0532 0130 00", "su DNI 12345678Z es": "12345678Z",
+    "the passport C01X00T47 is": "C01X00T47", "my phone (555) 123-4567 is": "(555) 123-4567", "an account 4929348385 is": "4929348385",
+    "about 10 000 000 copies": None, "on 2024-01-15 total": None, "total 7000000 units": None, "1 " * 9000: None, "A1-" * 9000: None,
+}
+
+
+def test_identifiers_in_groups_and_with_letters(spark):
+    texts = list(IDENTIFIERS) * 10  # how far labelers can be trusted shows only over several texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == 4] for r in personal_data.personal_data(docs).collect()}
+    assert found == {k: [v] if v else [] for k, v in enumerate(list(IDENTIFIERS.values()) * 10)}
+
+
 def test_labeler_reliability_is_learned_from_agreement():
     rng = np.random.default_rng(0)
     truth = rng.random(20000) < 0.3

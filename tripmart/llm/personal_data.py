@@ -1,9 +1,9 @@
 """Personal data by weak supervision, in DataFrame functions throughout.
 
 Emails, IP addresses, payment cards and phone numbers have formats strict enough
-to be taken as they are. Other long numbers may be account, customer or identity
-numbers, or mere quantities, and no labelled examples exist. So several labelers
-vote on each: its digit pattern, a gazetteer of words that announce such numbers or
+to be taken as they are. Other long numbers, also in groups or with letters, may be
+account, customer or identity numbers, or mere quantities, and no labelled examples
+exist. So several labelers vote on each: its form, a gazetteer of words that announce such numbers or
 quantities, and the text around it. Expectation-maximisation estimates how
 reliable each labeler is from how they agree over the whole corpus, and a
 logistic span classifier is trained on the resulting probabilities. What it
@@ -31,7 +31,23 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NUMBER = r"(?<![0-9A-Za-z.,+_-])[0-9]{7,19}+(?![0-9A-Za-z_-])"
+
+# Long numbers and identifiers: plain, as an IBAN in groups, with letters, with an area code in brackets, or in groups
+# joined by hyphens or spaces. A run of seven digits is never joined to others by a space, and more than nine short
+# groups are a row of a table. All counts are limited, so that the search takes linear time.
+_FORMS = (
+    r"[0-9]{7,19}+",
+    r"[A-Z]{2}[0-9]{2}(?:\x20[0-9A-Z]{4})(?:\x20(?=[A-Z]{0,3}[0-9]|[A-Z]{4}\x20[A-Z]{0,3}[0-9])[0-9A-Z]{4}){1,6}(?:\x20(?=[A-Z]{0,2}[0-9])[0-9A-Z]{1,3})?",
+    r"[0-9A-Za-z]{7,34}+",
+    r"(?:\+?[0-9]{1,3}[\x20-]?)?\([0-9]{1,5}\)[\x20-]?[0-9]{1,9}(?:[\x20-][0-9]{1,6}){0,5}",
+    r"\+?[0-9]{1,9}(?:-[0-9]{1,9}){1,6}(?:-[A-Za-z])?",
+    r"(?<![^0-9][0-9]{1,6}\x20)\+?[0-9]{1,6}(?:\x20[0-9]{1,6}){1,8}(?!\x20[0-9]{1,6}(?![0-9]))",
+)
+NUMBER = (
+    r"(?<![0-9A-Za-z.,+_-])(?=[A-Za-z]{0,16}+[0-9]|[+(][0-9(])(?:"
+    + "|".join(f"{form}(?![0-9A-Za-z_-])" for form in _FORMS)
+    + ")"
+)
 
 #: Words that announce a number as personal, and words that make it a quantity, in English, German, French and Spanish.
 PERSONAL_WORDS = (
@@ -76,23 +92,40 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
+def _compact(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+
+
+def _is_number(value: Column) -> Column:
+    """At least 7 digits, or an identifier with letters: in capitals with 3 digits, or half of it digits."""
+    digits, n = F.length(_digits(value)), F.length(_compact(value))
+    identifier = (n >= 7) & (digits >= 3) & (~value.rlike("[a-z]") | (2 * digits >= n))
+    return F.when(value.rlike("[A-Za-z]"), identifier).otherwise(digits.between(7, 19))
+
+
 def _votes(span: Column) -> dict[str, Column]:
     """1 personal, -1 not, 0 no opinion, from each labeler."""
     value, before, after = span["value"], F.lower(span["before"]), F.lower(span["after"])
     last_words = F.slice(F.concat(F.array(F.lit(""), F.lit("")), F.split(F.trim(before), r"[\s:=#(]+")), -2, 2)
     next_word = F.element_at(F.split(F.ltrim(after), r"[\s.,;)]+"), 1)
     listed = lambda words: F.arrays_overlap(last_words, F.array(*map(F.lit, words)))
-    n = F.length(value)
+    compact = _compact(value)
+    n = F.length(compact)
+    date = "^(?:(?:19|20)[0-9]{2}(?:[ -][0-9]{1,2}){2}|(?:[0-9]{1,2}[ -]){2}(?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}[ -](?:19|20)[0-9]{2})$"
+    thousands = "^[0-9]{1,3}(?: [0-9]{3})+$"
     return {
-        "format": F.when(n.isin(8, 9, 10, 11), 1).when(n == 7, -1).otherwise(0),
+        "format": F.when(value.rlike(f"{date}|{thousands}"), -1)
+        .when(n.isin(8, 9, 10, 11) | compact.rlike("^[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}$"), 1)
+        .when((n == 7) | value.rlike("[A-Za-z]"), -1)
+        .otherwise(0),
         "gazetteer": F.when(listed(PERSONAL_WORDS), 1)
         .when(listed(QUANTITY_WORDS) | next_word.isin(*QUANTITY_WORDS), -1)
         .otherwise(0),
         "context": F.when(before.rlike(r"[0-9][^\p{L}]*$") | after.rlike(r"^[^\p{L}]*[0-9]"), -1)
         .when(before.rlike(r"\p{L}[.,:]?\s+$") | after.rlike(r"^\s+\p{L}"), 1)
         .otherwise(0),
-        "variety": F.when(F.size(F.array_distinct(F.split(value, ""))) >= 5, 1)
-        .when(value.rlike(r"000$|^(.)\1+$"), -1)
+        "variety": F.when(F.size(F.array_distinct(F.split(compact, ""))) >= 5, 1)
+        .when(compact.rlike(r"000$|^(.)\1+$"), -1)
         .otherwise(0),
     }
 
@@ -173,7 +206,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         spans(3, r"\+[0-9]", PHONE, _is_phone),
     )
     numbers = F.when(
-        F.col("text").rlike("[0-9]{7}"), F.transform(find_spans(F.col("text"), NUMBER, lambda v: F.lit(True)), candidate)
+        F.col("text").rlike("[0-9A-Za-z ()-]{6}[0-9]|[0-9][0-9A-Za-z ()-]{6}"),
+        F.transform(find_spans(F.col("text"), NUMBER, _is_number), candidate),
     )
     found = docs.select(F.col(id_column).alias("id"), text.alias("text")).select(
         "id", strict.alias("strict"), numbers.alias("numbers")
