@@ -14,6 +14,7 @@ from tripmart.llm import decision_list
 from tripmart.llm.decontamination import leaked_items
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.personal_data import EMAIL, KINDS, personal_data, span_text
+from tripmart.llm.phrases import collocations
 from tripmart.llm.quality import quality_score, train_quality_model
 from tripmart.llm.repeated_passages import remove_repeats
 from tripmart.llm.secret_scan import scan_secrets
@@ -133,3 +134,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur elsewhere."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"), length=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of each language, one row each."""
+    return collocations(read_table(spark, folder, "documents"))
