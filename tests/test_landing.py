@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden_raw_trips, golden_raw_zones
-from tripmart.plans.fact_updates import start_fact, update_fact
-from tripmart.plans.views import FACT_TABLE
-from tripmart.plans.warehouse import Warehouse
+from tripmart.jobs.landing import take_new_files
+from tripmart.plans.fact_updates import daily_update, write_fact
+from tripmart.plans.landed import LANDED_TRIPS_TABLE, sync_uploads
+from tripmart.plans.models import stage_trips, stage_zones, zone_dimension
+from tripmart.plans.views import FACT_TABLE, RAW_TRIPS_TABLE, ZONE_DIM_TABLE
+from tripmart.plans.warehouse import PART, Warehouse, folder_warehouse
 from tripmart.sources.landing import readers_by_path, source_inventory
-from tripmart.streaming.landed_trips import LandedTrips
 from tripmart.streaming.landing import FileLedger, ingest_handler, trip_file_loader
 from tripmart.streaming.sinks import run_to_completion
 
@@ -93,43 +95,98 @@ def test_each_file_is_taken_once_at_its_first_notice(spark, scratch_dir):
     }
 
 
+def _uploads(rows, path, hour):
+    return rows.withColumns({"path": F.lit(path), "modified_at": F.lit(str(_t(hour))).cast("timestamp_ntz")})
+
+
+def _start(raw, spark, wh):
+    """Publish the fact of the monthly files, as a refresh does."""
+    zones = stage_zones(golden_raw_zones(spark))
+    wh.publish(write_fact(stage_trips(raw), zones, wh) | {ZONE_DIM_TABLE: wh.write(zone_dimension(zones), ZONE_DIM_TABLE)})
+
+
 def test_fact_follows_uploads_taken_in_several_updates(spark, scratch_dir):
-    """A better copy, a late older notice and a re-upload that takes rows back; one update or three give the same fact."""
+    """A better copy, a late older notice and a re-upload that takes rows back; one update or more give the same fact."""
     raw = golden_raw_trips(spark).where("total_amount IS NOT NULL")
     better = raw.where("VendorID = 1 AND tip_amount = 1.0").withColumn("tip_amount", F.lit(0.5))
     new = raw.where("total_amount = 25.5").limit(1).withColumn("total_amount", F.lit(26.5))
     path = f"{B}/a.parquet"
-
-    def upload(rows, hour):
-        return rows.withColumn("path", F.lit(path)).withColumn("modified_at", F.lit(str(_t(hour))).cast("timestamp_ntz"))
-
-    uploads = upload(better.unionByName(new), 1).unionByName(upload(new, 2))
-    wh = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
-
-    def after(*hours):
-        start_fact(raw, golden_raw_zones(spark), wh)
-        for hour in hours:
-            current = spark.createDataFrame([(path, _t(hour))], "path string, modified_at timestamp_ntz")
-            assert update_fact(uploads, current, wh)
-            assert not update_fact(uploads, current, wh)
+    uploads = _uploads(better.unionByName(new), path, 1).unionByName(_uploads(new, path, 2)).withColumn("record_id", F.lit(1))
+
+    def after(*hours, refreshed=False):
+        wh = Warehouse(spark, os.path.join(scratch_dir, f"warehouse-{hours}-{refreshed}"))
+        _start(raw, spark, wh)
+        for k, hour in enumerate(hours):
+            notices = _notices(spark, [(k, _t(hour), path, 1, _t(hour))])
+            assert daily_update(wh, notices, uploads) == (hour == max(hours[: k + 1]))
+            if refreshed:
+                _start(raw, spark, wh)
+            before = wh.published()
+            assert daily_update(wh, notices, uploads) == 0
+            assert (wh.published()[FACT_TABLE] == before[FACT_TABLE]) == (not refreshed)
+        assert wh.table(LANDED_TRIPS_TABLE).count() == (1 if 2 in hours else 2)
         return sorted((r.total_amount, r.tip_amount) for r in wh.table(FACT_TABLE).collect())
 
     first, second = after(1), after(2)
     assert (10.0, 0.5) in first and (26.5, 0.0) in first
     assert (10.0, 1.0) in second and (10.0, 0.5) not in second
-    assert after(1, 2) == second and after(2, 1) == first
+    assert after(1, 2) == after(2, 1) == after(1, 2, refreshed=True) == second
+
+
+def test_update_rewrites_only_the_months_it_touches(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
+    raw = golden_raw_trips(spark).where("VendorID = 1")
+    moved = lambda months: raw.withColumn("tpep_pickup_datetime", F.expr(f"timestamp_ntz'2024-0{months}-05 10:00:00'"))
+    _start(moved(1).unionByName(moved(2)), spark, wh)
+    before = wh.published()[FACT_TABLE]
+    assert set(before) == {"2024-01", "2024-02"}
+    path = f"{B}/b.parquet"
+    uploads = _uploads(moved(2).limit(1).withColumn("total_amount", F.lit(7.25)), path, 1).unionByName(_uploads(moved(3), path, 2))
+    uploads = uploads.withColumn("record_id", F.lit(1))
+
+    # A run that stops before it publishes changes nothing, and its rerun loses nothing.
+    published, notice = wh.published(), _notices(spark, [(1, _t(1), path, 1, _t(1))])
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "publish", lambda *_: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            daily_update(wh, notice, uploads)
+    assert wh.published() == published
+
+    daily_update(wh, notice, uploads)
+    first = wh.published()[FACT_TABLE]
+    assert first["2024-01"] == before["2024-01"] and first["2024-02"] != before["2024-02"]
+    assert wh.table(FACT_TABLE).where("total_amount = 7.25").count() == 1
+    daily_update(wh, _notices(spark, [(2, _t(2), path, 1, _t(2))]), uploads)
+    second = wh.published()[FACT_TABLE]
+    assert set(second) == {"2024-01", "2024-02", "2024-03"} and second["2024-01"] == before["2024-01"]
+    assert wh.table(FACT_TABLE).where("total_amount = 7.25").count() == 0
+    assert spark.table(FACT_TABLE).where(f"{PART} = '2024-03'").count() == spark.read.parquet(second["2024-03"]).count() > 0
 
 
 def test_landed_trips_ignore_late_older_notices(spark, scratch_dir):
-    path = f"{B}/a.parquet"
-    rows = golden_raw_trips(spark).limit(3).withColumn("path", F.lit(path)).withColumn("record_id", F.monotonically_increasing_id())
-    uploads = rows.withColumn("modified_at", F.lit(str(_t(1))).cast("timestamp_ntz")).unionByName(
-        rows.limit(1).withColumn("modified_at", F.lit(str(_t(3))).cast("timestamp_ntz"))
-    )
-    folder = os.path.join(scratch_dir, "notices")
-    landed = LandedTrips(spark, os.path.join(scratch_dir, "run"), uploads)
+    path, wh = f"{B}/a.parquet", Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
+    rows = golden_raw_trips(spark).limit(3).withColumn("record_id", F.monotonically_increasing_id())
+    uploads = _uploads(rows, path, 1).unionByName(_uploads(rows.limit(1), path, 3))
     for notice in ((2, _t(4), path, 1, _t(3)), (1, _t(2), path, 3, _t(1)), (3, _t(5), path, 3, _t(1))):
-        _notices(spark, [notice]).write.mode("append").parquet(folder)
-        landed.take(spark.readStream.schema(NOTICE_SCHEMA).parquet(folder))
-        landed.take(spark.readStream.schema(NOTICE_SCHEMA).parquet(folder))
-        assert landed.rows().count() == (3 if notice[0] == 3 else 1)
+        for _ in range(2):
+            sync_uploads(wh, _notices(spark, [notice]), uploads)
+            assert wh.table(LANDED_TRIPS_TABLE).count() == (3 if notice[0] == 3 else 1)
+
+
+def test_intake_goes_on_between_runs_and_after_a_refresh(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing")
+    wh, rows = folder_warehouse(spark, folder), golden_raw_trips(spark)
+    uploads = _uploads(rows.limit(3), f"{B}/a.parquet", 1).unionByName(_uploads(rows.limit(2), f"{B}/b.parquet", 1))
+    uploads.write.parquet(f"{folder}/landing_rows.parquet")
+    monthly = rows.limit(4).withColumn("source_file", F.lit("trips_jan.parquet"))
+    load = lambda: wh.write_and_publish({RAW_TRIPS_TABLE: monthly})
+    load()
+    for number, name in enumerate("ab", 1):
+        _notices(spark, [(number, _t(number), f"{B}/{name}.parquet", 1, _t(1))]).write.mode("append").parquet(f"{folder}/landing_files.parquet")
+        taken = {r.path for r in take_new_files(spark, folder).collect()}
+        assert taken == {f"{B}/{n}.parquet" for n in "ab"[:number]}
+        assert wh.row_count(RAW_TRIPS_TABLE) == spark.table(RAW_TRIPS_TABLE).count() == (7, 9)[number - 1]
+    load()
+    assert wh.row_count(RAW_TRIPS_TABLE) == 4
+    take_new_files(spark, folder)
+    assert wh.row_count(RAW_TRIPS_TABLE) == 9

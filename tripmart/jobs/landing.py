@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs.layout import Layout
 from tripmart.operators.uploads import upload_changes
-from tripmart.plans.warehouse import Warehouse, new_run_folder
-from tripmart.schemas import RAW_TRIP_COLUMNS
+from tripmart.plans.landed import LANDED_TRIPS_TABLE, sync_uploads
+from tripmart.plans.warehouse import folder_warehouse
+from tripmart.schemas import RAW_TRIP_COLUMNS, SOURCE_FILE
 from tripmart.sources import landing
-from tripmart.streaming.landed_trips import LANDED_TRIPS_TABLE, LandedTrips
-from tripmart.streaming.landing import FileLedger, ingest_handler, landed_row_loader
+from tripmart.streaming.landing import TAKEN_TRIPS_TABLE, FileLedger, append_to_raw, ingest_handler, landed_row_loader
 from tripmart.streaming.sinks import run_to_completion
 from tripmart.streaming.sources import file_stream
 
@@ -28,21 +28,28 @@ def scan_by_extension(spark: SparkSession, folder: str) -> DataFrame:
     return landing.readers_by_path(_notices(spark, folder))
 
 
-def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the notices, land each eligible file once, stop, restart, and return the files with their row counts.
+def take_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the rows of files noticed since the last run to the raw trips; returns the record of all files taken.
 
-    The rows of a file are those of the upload that its first notice announced.
+    The record and the stream's progress lie in the folder's warehouse, so each run goes on
+    where the last one stopped. A file's rows are those of the upload that its first notice announced.
     """
-    layout = Layout(folder)
-    run = new_run_folder(spark, "ingest")
-    ledger = FileLedger(spark, f"{run}/taken")
-    loader = landed_row_loader(spark.read.parquet(layout.path(layout.rows_file)), f"{run}/raw")
-    schema = spark.read.parquet(layout.notices_path).schema
-    for _ in range(2):  # the second run resumes from the checkpoint and must add nothing
-        stream = file_stream(spark, folder, layout.notices_file, schema)
-        run_to_completion(stream, f"{run}/checkpoint", [ingest_handler(ledger, loader)])
-    landed = spark.read.parquet(f"{run}/raw").groupBy("path").agg(F.count("*").alias("rows_landed"))
-    return ledger.taken().join(landed, "path", "left").fillna(0, ["rows_landed"])
+    layout, wh = Layout(folder), folder_warehouse(spark, folder)
+    ledger = FileLedger(spark, f"{wh.root}/intake/taken")
+    wh.finish_publishing()
+    append_to_raw(wh, {})
+    loader = landed_row_loader(wh, spark.read.parquet(layout.path(layout.rows_file)))
+    stream = file_stream(spark, folder, layout.notices_file, spark.read.parquet(layout.notices_path).schema)
+    run_to_completion(stream, f"{wh.root}/intake/checkpoint", [ingest_handler(ledger, loader)])
+    return ledger.taken()
+
+
+def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Take all new files, run again, which must add nothing, and return the files taken with their row counts."""
+    take_new_files(spark, folder)
+    taken = take_new_files(spark, folder)
+    landed = folder_warehouse(spark, folder).table(TAKEN_TRIPS_TABLE).groupBy(F.col(SOURCE_FILE).alias("path"))
+    return taken.join(landed.agg(F.count("*").alias("rows_landed")), "path", "left").fillna(0, ["rows_landed"])
 
 
 def reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,16 +58,10 @@ def reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
     return upload_changes(_notices(spark, folder), spark.read.parquet(layout.path(layout.rows_file)))
 
 
-def landed_trips(spark: SparkSession, folder: str) -> LandedTrips:
-    """The landed trips after all notices of a folder, taken as a stream."""
-    layout = Layout(folder)
-    landed = LandedTrips(spark, new_run_folder(spark, "sync"), spark.read.parquet(layout.path(layout.rows_file)))
-    landed.take(file_stream(spark, folder, layout.notices_file, spark.read.parquet(layout.notices_path).schema))
-    return landed
-
-
 def sync_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return the rows of every landed trip file's current upload."""
-    wh = Warehouse(spark)
-    wh.write_and_publish({LANDED_TRIPS_TABLE: landed_trips(spark, folder).rows()})
+    """Store and return the rows of every landed trip file's current upload, going on from the last run."""
+    layout, wh = Layout(folder), folder_warehouse(spark, folder)
+    uploads = spark.read.parquet(layout.path(layout.rows_file))
+    stream = file_stream(spark, folder, layout.notices_file, _notices(spark, folder).schema)
+    run_to_completion(stream, f"{wh.root}/sync-checkpoint", [lambda batch, _: sync_uploads(wh, batch, uploads)])
     return wh.table(LANDED_TRIPS_TABLE).select("record_id", "path", *RAW_TRIP_COLUMNS)

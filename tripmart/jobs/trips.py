@@ -17,8 +17,9 @@ from tripmart.jobs.layout import Layout, raw_trips, raw_zones, staged_trips, sta
 from tripmart.operators import dedup, validity
 from tripmart.operators.lookup import join_zone_role, zone_side_is_small
 from tripmart.plans import models
+from tripmart.plans.fact_updates import fact_alone
 from tripmart.plans.loading import loaded_row_counts, report_loaded_rows
-from tripmart.plans.warehouse import Warehouse
+from tripmart.plans.warehouse import Warehouse, folder_warehouse
 from tripmart.schemas import (
     RAW_SURVIVOR_ORDER,
     RAW_TRIP_COLUMNS,
@@ -49,7 +50,7 @@ def load_raw_tables(spark: SparkSession, layout: Layout, warehouse: Warehouse |
     The trip files are written in one distributed write with their source file
     kept as a lineage column. Returns the new version folders.
     """
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or folder_warehouse(spark, layout.folder)
     frames = {
         RAW_TRIPS: raw_trips(spark, layout, with_source=True),
         RAW_ZONES: raw_zones(spark, layout),
@@ -60,7 +61,7 @@ def load_raw_tables(spark: SparkSession, layout: Layout, warehouse: Warehouse |
 
 
 def load_trips_only(spark: SparkSession, layout: Layout, warehouse: Warehouse | None = None) -> str:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or folder_warehouse(spark, layout.folder)
     version = wh.write_and_publish({RAW_TRIPS: raw_trips(spark, layout, with_source=True)})[RAW_TRIPS]
     report_loaded_rows(spark, version)
     return version
@@ -69,14 +70,14 @@ def load_trips_only(spark: SparkSession, layout: Layout, warehouse: Warehouse |
 def load_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Land every trip file in the raw trips table (replacing it) and return its rows."""
     layout = _layout(spark, folder)
-    wh = Warehouse(spark)
+    wh = folder_warehouse(spark, folder)
     load_trips_only(spark, layout, wh)
     return wh.table(RAW_TRIPS).select(*RAW_TRIP_COLUMNS)
 
 
 def load_raw_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Land the zone lookup in the raw zones table (replacing it) and return its rows."""
-    wh = Warehouse(spark)
+    wh = folder_warehouse(spark, folder)
     wh.write_and_publish({RAW_ZONES: raw_zones(spark, _layout(spark, folder))})
     return wh.table(RAW_ZONES)
 
@@ -84,7 +85,7 @@ def load_raw_zones(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Run the full raw load twice; each run's table sizes show replacement, not appending."""
     layout = _layout(spark, folder)
-    wh = Warehouse(spark)
+    wh = folder_warehouse(spark, folder)
     rows = []
     for run in (1, 2):
         load_raw_tables(spark, layout, wh)
@@ -126,7 +127,7 @@ def filter_valid_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the validity rule drops, with reasons; also stored as the quarantine table."""
-    wh = Warehouse(spark)
+    wh = folder_warehouse(spark, folder)
     wh.write_and_publish({"raw.rejected_trips": validity.rejected_trips(raw_trips(spark, _layout(spark, folder)))})
     return wh.table("raw.rejected_trips")
 
@@ -190,14 +191,14 @@ def _facts(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def build_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact and store it as marts.fct_trips, replacing the previous version."""
-    wh = Warehouse(spark)
-    wh.write_and_publish({FACT: _facts(spark, _layout(spark, folder))})
+    wh = folder_warehouse(spark, folder)
+    wh.publish(fact_alone(wh.write(_facts(spark, _layout(spark, folder)), FACT)))
     return wh.table(FACT)
 
 
 def build_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Store the zone dimension as marts.dim_zones, replacing the previous version."""
-    wh = Warehouse(spark)
+    wh = folder_warehouse(spark, folder)
     wh.write_and_publish({ZONE_DIM: models.zone_dimension(staged_zones(spark, _layout(spark, folder)))})
     return wh.table(ZONE_DIM)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.keys import trip_id
 from tripmart.operators import checks
 from tripmart.plans import models
-from tripmart.plans.refresh import QUALITY_TABLE
+from tripmart.plans.fact_updates import QUALITY_TABLE, fact_alone
 from tripmart.plans.views import FACT_TABLE, ZONE_DIM_TABLE
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import ScratchTables
@@ -91,5 +91,5 @@ def publish_checked(raw_trips: DataFrame, raw_zones: DataFrame, warehouse: Wareh
     wh.write_and_publish({QUALITY_TABLE: report.coalesce(1)})
     scratch.drop("trips", "zones")
     checks.raise_if_failed(wh.table(QUALITY_TABLE))
-    wh.publish(versions)
+    wh.publish(versions | fact_alone(versions[FACT_TABLE]))
     return wh.table(FACT_TABLE)

@@ -8,22 +8,32 @@ The catalog tables are repointed right after; if a run stops in between, the nex
 one finishes the job. A run that fails midway therefore leaves the previous
 version of every table readable and no partial rows visible.
 
+A table can also consist of parts, such as a fact with one for each month. A new version then
+names new folders for the parts that changed and keeps those of the others, so an
+update rewrites only what it touches. Appending is a new part beside the old ones. In
+the catalog such a table is partitioned, with the part's name as its last column.
+
 The root defaults to a folder inside the session's ``spark.checkpoint.dir``,
 the shared folder a cluster names for durable intermediate data.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripmart.session import checkpoint_root
 
 WAREHOUSE_FOLDER = "tripmart-warehouse"
+#: Catalog column with the name of a row's part.
+PART = "table_part"
+#: The folder of a table, or of each of its parts.
+Version = str | dict[str, str]
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,6 +49,23 @@ def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _folders(version: Version) -> list[str]:
+    return [version] if isinstance(version, str) else list(version.values())
+
+
+def _newest(version: Version) -> str:
+    """The version folder written last, which the catalog shows as the table's location."""
+    written = {folder.split(f"/{PART}=")[0] for folder in _folders(version)}
+    return max(written, key=lambda folder: folder.rpartition("/v-")[2])
+
+
+def folder_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse of a landing folder, at the same place in every run."""
+    path = folder.rstrip("/")
+    name = f"{path.rpartition('/')[2]}-{hashlib.md5(path.encode()).hexdigest()[:12]}"
+    return Warehouse(spark, f"{checkpoint_root(spark)}/{WAREHOUSE_FOLDER}/{name}")
+
+
 class Warehouse:
     """Catalog databases backed by versioned Parquet folders."""
 
@@ -56,6 +83,21 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_parts(self, df: DataFrame, table: str, part: Column) -> dict[str, str]:
+        """Write df as new parts of table, named by the text column `part`; returns their folders.
+
+        Spark sizes the files: small parts get one, large ones several. Without rows
+        there is one part, "empty".
+        """
+        path = self.version_path(table)
+        df.withColumn(PART, part).hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        folder, fs = self._path(path)
+        names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+        if not names:
+            df.write.parquet(f"{path}/{PART}=empty")
+            names = [f"{PART}=empty"]
+        return {name.partition("=")[2]: f"{path}/{name}" for name in names}
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table)
 
@@ -73,12 +115,15 @@ class Warehouse:
         for db in databases:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{_quote(f'{self.root}/{db}.db')}'")
 
-    def _folder(self, name: str):
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+    def _path(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def published(self) -> dict[str, str]:
-        """The folder of each published table, from the newest manifest."""
+    def _folder(self, name: str):
+        return self._path(f"{self.root}/{name}")
+
+    def published(self) -> dict[str, Version]:
+        """The current version of each published table, from the newest manifest."""
         folder, fs = self._folder("manifests")
         files = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
         complete = [p for p in files if p.getName().endswith(".json")]
@@ -90,39 +135,61 @@ class Warehouse:
         finally:
             stream.close()
 
-    def publish(self, versions: Mapping[str, str]) -> None:
-        """Make the given folders the current versions of their tables, all at once.
+    def publish(self, versions: Mapping[str, Version | None]) -> None:
+        """Make these the current versions of their tables, all at once; None withdraws a table.
 
         Call only after every write of the run succeeded.
         """
         name = f"manifests/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         draft, fs = self._folder(f"{name}.draft")
         out = fs.create(draft)
-        out.write(bytearray(json.dumps(self.published() | dict(versions)).encode()))
+        current = {table: v for table, v in (self.published() | dict(versions)).items() if v is not None}
+        out.write(bytearray(json.dumps(current).encode()))
         out.close()
         fs.rename(draft, self._folder(f"{name}.json")[0])
         self.repoint(versions)
 
     def finish_publishing(self) -> None:
         """Repoint the catalog tables that an interrupted run left at older versions."""
-        self.repoint({t: path for t, path in self.published().items() if not self._at(t, path)})
+        self.repoint({t: version for t, version in self.published().items() if not self._at(t, _newest(version))})
 
     def _at(self, table: str, path: str) -> bool:
         location = self.location(table)
         return location is not None and location.removeprefix("file:") == path.removeprefix("file:")
 
-    def repoint(self, versions: Mapping[str, str]) -> None:
-        """Point each catalog table at its folder, creating the table if it is missing."""
+    def repoint(self, versions: Mapping[str, Version | None]) -> None:
+        """Point each catalog table at its folders, creating the table if it is missing."""
         self.ensure_databases(*{t.split(".")[0] for t in versions})
-        for table, path in versions.items():
-            if self.exists(table) and self.spark.table(table).schema == self.spark.read.parquet(path).schema:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
-                self.spark.sql(f"REFRESH TABLE {table}")
+        for table, version in versions.items():
+            if version is None:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
                 continue
-            # New table, or a version whose columns changed: the catalog entry is replaced.
-            # The table is external, so dropping the entry leaves every version folder in place.
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote(path)}'")
+            columns = self.read(version).schema
+            parted = isinstance(version, dict)
+            if parted:
+                columns = columns.add(PART, "string")
+            if not (self.exists(table) and self.spark.table(table).schema == columns):
+                # New table, or a version whose columns changed: the catalog entry is replaced.
+                # The table is external, so dropping the entry leaves every version folder in place.
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                listed = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
+                by_part = f"PARTITIONED BY ({PART})" if parted else ""
+                self.spark.sql(f"CREATE TABLE {table} ({listed}) USING parquet {by_part} LOCATION '{_quote(_newest(version))}'")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(_newest(version))}'")
+            if parted:
+                self._repoint_parts(table, version)
+            self.spark.sql(f"REFRESH TABLE {table}")
+
+    def _repoint_parts(self, table: str, parts: dict[str, str]) -> None:
+        name = lambda part: f"PARTITION ({PART} = '{_quote(part)}')"
+        known = {r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for part in known - set(parts):
+            self.spark.sql(f"ALTER TABLE {table} DROP {name(part)}")
+        for part in known & set(parts):
+            self.spark.sql(f"ALTER TABLE {table} {name(part)} SET LOCATION '{_quote(parts[part])}'")
+        if new := set(parts) - known:
+            added = " ".join(f"{name(part)} LOCATION '{_quote(parts[part])}'" for part in sorted(new))
+            self.spark.sql(f"ALTER TABLE {table} ADD {added}")
 
     def write_and_publish(self, frames: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write every frame as a new version, then publish them all together."""
@@ -130,10 +197,17 @@ class Warehouse:
         self.publish(versions)
         return versions
 
+    def read(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its parts; parts that it lacks have no rows."""
+        folders = _folders(version)
+        if parts is not None:
+            folders = [folder for part, folder in version.items() if part in parts]
+        return self.spark.read.parquet(*folders) if folders else self.read(version).where("false")
+
     def table(self, table: str) -> DataFrame:
-        """The published version of a table, pinned to its current folder."""
-        path = self.published().get(table)
-        return self.spark.read.parquet(path) if path else self.spark.table(table)
+        """The published version of a table, pinned to its current folders."""
+        version = self.published().get(table)
+        return self.read(version) if version else self.spark.table(table)
 
     def row_count(self, table: str) -> int:
         return self.table(table).count()

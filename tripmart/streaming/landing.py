@@ -15,10 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.plans.views import RAW_TRIPS_TABLE
+from tripmart.plans.warehouse import Warehouse
+from tripmart.schemas import SOURCE_FILE
 from tripmart.sources.conform import conform_trips
 from tripmart.sources.landing import BATCH_FOLDER, first_notices, is_loadable_trip_file
 from tripmart.streaming.sinks import read_if_present
 
+#: Rows of the files taken, which are also parts of the raw trips.
+TAKEN_TRIPS_TABLE = "raw.taken_trips"
 TAKEN_COLUMNS = ["path", "notice_id", "noticed_at", "size_bytes"]
 #: Which upload of the path was taken.
 UPLOAD = "modified_at"
@@ -82,11 +87,26 @@ def trip_file_loader(spark: SparkSession, raw_root: str) -> Callable[[DataFrame,
     return load
 
 
-def landed_row_loader(landed: DataFrame, raw_root: str) -> Callable[[DataFrame, int], None]:
-    """Loader that appends the rows of the taken uploads under raw_root/batch_id=<n>, found by path and upload time."""
+def append_to_raw(warehouse: Warehouse, parts: dict[str, str]) -> None:
+    """Publish further parts of the taken trips, and raw trips with all parts taken so far.
+
+    Parts of the same name replace each other, so a replayed batch adds nothing. A full
+    refresh publishes raw trips without them; the next call puts them back.
+    """
+    now = warehouse.published()
+    taken = now.get(TAKEN_TRIPS_TABLE, {}) | parts
+    raw = now.get(RAW_TRIPS_TABLE, {})
+    raw = {"monthly": raw} if isinstance(raw, str) else raw
+    if taken and (parts or taken.items() - raw.items()):
+        warehouse.publish({TAKEN_TRIPS_TABLE: taken, RAW_TRIPS_TABLE: raw | taken})
+
+
+def landed_row_loader(warehouse: Warehouse, landed: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Loader that appends the rows of the taken uploads to the raw trips, found by path and upload time."""
 
     def load(files: DataFrame, batch_id: int) -> None:
-        rows = landed.join(files.select("path", UPLOAD), ["path", UPLOAD])
-        conform_trips(rows, keep=["path"]).write.mode("overwrite").parquet(f"{raw_root.rstrip('/')}/batch_id={batch_id}")
+        rows = landed.join(files.select("path", UPLOAD), ["path", UPLOAD]).withColumn(SOURCE_FILE, F.col("path"))
+        folder = warehouse.write(conform_trips(rows, keep=[SOURCE_FILE]), TAKEN_TRIPS_TABLE)
+        append_to_raw(warehouse, {f"batch-{batch_id}": folder})
 
     return load
