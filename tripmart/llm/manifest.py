@@ -178,8 +178,9 @@ def merkle_manifest(
     slot = F.row_number().over(Window.orderBy("part")).cast("long") - 1
     groups = scratch.store(subroots.select(F.lit("").alias("part"), slot.alias("slot"), F.col("top").alias("node"), F.col("part").alias("row")), "groups")
     group_passes, root = _reduce(groups, groups.groupBy("part").agg(F.count("*").alias("n")), scratch, "group-blocks")
-    ways = _paths(group_passes).select(F.col("row").alias("part"), F.col("node").alias("subroot"), F.col("path").alias("last_path"))
-    ways = scratch.store(ways.crossJoin(F.broadcast(root.select(F.col("top").alias("root")))), "ways")
+    ways = _paths(group_passes).join(root, "part").select(
+        F.col("row").alias("part"), F.col("node").alias("subroot"), F.col("top").alias("root"), F.col("path").alias("last_path")
+    )
     return _paths(passes).join(ways, "part").select(
         F.col("row.id").alias(id_column),
         F.col("node").alias("leaf"),
