@@ -564,6 +564,30 @@ LANDED_TRIPS_SQL = f"SELECT record_id, path, {_LANDED_COLS} FROM landing_rows SE
 UPDATED_FACT_SQL = TRIP_FACTS_SQL.replace(
     RAW_TRIPS_CTE, f"{RAW_TRIPS_CTE.removesuffix(')')}  UNION ALL SELECT path, {_RAW_COLS} FROM ({LANDED_TRIPS_SQL})\n)"
 )
+
+
+def _daily_update_sql(run: int, until: str, before: str | None) -> str:
+    """Figures after the daily update that sees the notices raised before `until`; the last one saw those before `before`."""
+    seen = lambda sql, time: sql.replace("FROM landing_files WHERE", f"FROM landing_files WHERE noticed_at < '{time}' AND")
+    known = f"ANTI JOIN ({seen(_CURRENT_UPLOADS, before)}) USING (path, modified_at)" if before else ""
+    landed = seen(LANDED_TRIPS_SQL, until)
+    fact = HEADLINE_TOTALS_SQL.replace(RAW_TRIPS_CTE, f"{RAW_TRIPS_CTE.removesuffix(')')}  UNION ALL SELECT path, {_RAW_COLS} FROM ({landed})\n)")
+    return f"""SELECT CAST({run} AS INTEGER) AS run_no, (SELECT count(*) FROM ({seen(_CURRENT_UPLOADS, until)}) {known}) AS files_changed,
+  (SELECT count(*) FROM ({landed})) AS landed_rows, trip_count, revenue FROM ({fact})"""
+
+
+DAILY_UPDATES_SQL = " UNION ALL ".join(
+    (
+        _daily_update_sql(1, "2024-02-01", None),
+        _daily_update_sql(2, "2024-03-01", "2024-02-01"),
+        _daily_update_sql(3, "infinity", "2024-03-01"),
+    )
+)
+#: Rows of the published versions, and of those before, which were made from the February file alone.
+REMAINING_VERSIONS_SQL = (
+    f"SELECT table_name, true AS published, row_count FROM ({MART_COUNTS_SQL}) UNION ALL "
+    f"SELECT table_name, false, row_count FROM ({MART_COUNTS_SQL.replace('FROM trips_jan', 'FROM trips_jan WHERE false')})"
+)
 UPLOAD_CHANGES_SQL = f"""WITH uploads AS (
   SELECT path, modified_at, lag(modified_at) OVER (PARTITION BY path ORDER BY modified_at) AS previous
   FROM (SELECT DISTINCT path, modified_at FROM landing_files WHERE {_ELIGIBLE})

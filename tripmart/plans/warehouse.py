@@ -23,7 +23,7 @@ import hashlib
 import json
 import time
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -53,7 +53,7 @@ def _folders(version: Version) -> list[str]:
     return [version] if isinstance(version, str) else list(version.values())
 
 
-def _newest(version: Version) -> str:
+def newest_folder(version: Version) -> str:
     """The version folder written last, which the catalog shows as the table's location."""
     written = {folder.split(f"/{PART}=")[0] for folder in _folders(version)}
     return max(written, key=lambda folder: folder.rpartition("/v-")[2])
@@ -72,14 +72,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{checkpoint_root(spark)}/{WAREHOUSE_FOLDER}").rstrip("/")
+        self._made: set[str] = set()
 
-    def version_path(self, table: str) -> str:
+    def _new_version(self, table: str) -> str:
         database, name = table.split(".")
-        return f"{self.root}/{database}/{name}/v-{_stamp()}"
+        path = f"{self.root}/{database}/{name}/v-{_stamp()}"
+        self._made.add(path)
+        return path
 
     def write(self, df: DataFrame, table: str) -> str:
         """Write df as a new, unpublished version of table; returns its folder."""
-        path = self.version_path(table)
+        path = self._new_version(table)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -89,7 +92,7 @@ class Warehouse:
         Spark sizes the files: small parts get one, large ones several. Without rows
         there is one part, "empty".
         """
-        path = self.version_path(table)
+        path = self._new_version(table)
         df.withColumn(PART, part).hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
         folder, fs = self._path(path)
         names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
@@ -122,18 +125,52 @@ class Warehouse:
     def _folder(self, name: str):
         return self._path(f"{self.root}/{name}")
 
-    def published(self) -> dict[str, Version]:
-        """The current version of each published table, from the newest manifest."""
+    def _manifests(self) -> Iterator[dict[str, Version]]:
+        """What was published, latest first."""
         folder, fs = self._folder("manifests")
         files = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        complete = [p for p in files if p.getName().endswith(".json")]
-        if not complete:
-            return {}
-        stream = fs.open(max(complete, key=lambda p: p.getName()))
-        try:
-            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+        for path in sorted((p for p in files if p.getName().endswith(".json")), key=lambda p: p.getName(), reverse=True):
+            stream = fs.open(path)
+            try:
+                yield json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+
+    def published(self) -> dict[str, Version]:
+        """The current version of each published table, from the newest manifest."""
+        return next(self._manifests(), {})
+
+    def last_versions(self, keep: int = 2) -> dict[str, list[Version]]:
+        """The last `keep` versions of each published table, the current one first."""
+        found: dict[str, list[Version]] = {}
+        for k, manifest in enumerate(self._manifests()):
+            for table, version in manifest.items():
+                known = found.setdefault(table, []) if k == 0 else found.get(table, [version])
+                if version not in known and len(known) < keep:
+                    known.append(version)
+            if all(len(known) == keep for known in found.values()):
+                break
+        return found
+
+    def remove_old_versions(self, keep: int = 2) -> None:
+        """Delete what this object wrote and none of the last `keep` versions of any table uses.
+
+        Running readers can go on with the version before the current one. Age decides
+        nothing, and versions written by other runs are never touched. What a
+        stopped run of this object left behind goes too, so call this between runs only.
+        """
+        used = {folder for versions in self.last_versions(keep).values() for v in versions for folder in _folders(v)}
+        for made in sorted(self._made):
+            path, fs = self._path(made)
+            if made in used or not fs.exists(path):
+                continue
+            if any(folder.startswith(f"{made}/") for folder in used):
+                for part in fs.listStatus(path):
+                    if part.isDirectory() and f"{made}/{part.getPath().getName()}" not in used:
+                        fs.delete(part.getPath(), True)
+            else:
+                fs.delete(path, True)
+                self._made.discard(made)
 
     def publish(self, versions: Mapping[str, Version | None]) -> None:
         """Make these the current versions of their tables, all at once; None withdraws a table.
@@ -151,7 +188,7 @@ class Warehouse:
 
     def finish_publishing(self) -> None:
         """Repoint the catalog tables that an interrupted run left at older versions."""
-        self.repoint({t: version for t, version in self.published().items() if not self._at(t, _newest(version))})
+        self.repoint({t: version for t, version in self.published().items() if not self._at(t, newest_folder(version))})
 
     def _at(self, table: str, path: str) -> bool:
         location = self.location(table)
@@ -174,8 +211,8 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
                 listed = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
                 by_part = f"PARTITIONED BY ({PART})" if parted else ""
-                self.spark.sql(f"CREATE TABLE {table} ({listed}) USING parquet {by_part} LOCATION '{_quote(_newest(version))}'")
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(_newest(version))}'")
+                self.spark.sql(f"CREATE TABLE {table} ({listed}) USING parquet {by_part} LOCATION '{_quote(newest_folder(version))}'")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(newest_folder(version))}'")
             if parted:
                 self._repoint_parts(table, version)
             self.spark.sql(f"REFRESH TABLE {table}")
