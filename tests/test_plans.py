@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from tests.conftest import data_dir
+from tests.fixtures import golden_raw_trips, golden_raw_zones
+from tests.oracle import normalize
 from tripmart.jobs.layout import Layout, facts
 from tripmart.jobs.trips import load_raw_tables
+from tripmart.operators import reports
 from tripmart.plans import models
+from tripmart.plans.models import enrich_trips, stage_trips, stage_zones, trip_facts
 from tripmart.plans.warehouse import Warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -50,3 +54,19 @@ def test_profiles_stay_in_the_jvm(spark):
     for job in (profiles.profile_numeric, profiles.profile_timestamps, profiles.profile_categorical):
         plan = _plan(job(spark, folder))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_dashboard_reports_share_one_scan(spark, scratch_dir):
+    """The shared summary gives every report's rows, also of an empty fact, and its plan reads the fact once."""
+    zones = stage_zones(golden_raw_zones(spark))
+    fact = trip_facts(enrich_trips(stage_trips(golden_raw_trips(spark)), zones))
+    fact.write.parquet(f"{scratch_dir}/fact")
+    fact = spark.read.parquet(f"{scratch_dir}/fact")
+    for rows in (fact, fact.where("false")):
+        summary = reports.dashboard_summary(rows)
+        for name, found in reports.dashboard_reports(summary).items():
+            plain = getattr(reports, name)(rows)
+            assert found.columns == plain.columns
+            assert normalize(map(tuple, found.collect())) == normalize(map(tuple, plain.collect())), name
+    plan = reports.dashboard_summary(fact)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

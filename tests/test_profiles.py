@@ -21,12 +21,12 @@ def test_quartile_example(spark):
     assert (row.p25, row.p50, row.p75) == (1.75, 2.5, 4.75)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_exact_quantiles_match_pandas(spark, buckets):
+@pytest.mark.parametrize("buckets,sorted_values", [(1, 1), (3, 7), (64, 1), (64, 100_000)])
+def test_exact_quantiles_match_pandas(spark, buckets, sorted_values):
     rng = random.Random(7)
     values = [rng.choice([rng.randint(-5, 5), rng.random() * 1e6, 0.0]) for _ in range(997)] + [3.0] * 300
     df = spark.createDataFrame([("a", float(v)) for v in values] + [("b", 1.0)], "k string, v double")
-    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", (0.25, 0.5, 0.75), buckets).collect()}
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", (0.25, 0.5, 0.75), buckets, sorted_values).collect()}
     s = pd.Series(values)
     for i, q in enumerate((0.25, 0.5, 0.75)):
         r = got["a"]

@@ -10,6 +10,8 @@ that a restart neither loses nor repeats rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from tripmart.plans.models import join_zones
 from tripmart.plans.warehouse import new_run_folder
 from tripmart.schemas import SOURCE_FILE, STAGED_TRIP_COLUMNS, TRIP_KEY
 from tripmart.streaming.dedup import IMPROVED, NEW, best_copy_updates, changed_rows
-from tripmart.streaming.sinks import ChangeLogTable, RunningAggregate, run_to_completion
+from tripmart.streaming.sinks import RunningAggregate, latest_rows, run_to_completion, write_batch
 from tripmart.streaming.sources import trip_stream
 
 Handler = Callable[[DataFrame, int], None]
@@ -71,16 +73,14 @@ def staged_trips_pass(
     layout: Layout,
     run: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 50,
 ) -> DataFrame:
-    """Upsert the staged trips by trip key from newly arrived rows."""
-    staged = ChangeLogTable(spark, f"{run}/staged", TRIP_KEY, STAGED_TRIP_COLUMNS, compact_every)
+    """Keep the staged trips from newly arrived rows: each batch adds the survivors it changed."""
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        staged.write(changed_rows(updates), batch_id)
+        write_batch(changed_rows(updates).select(*STAGED_TRIP_COLUMNS), f"{run}/staged", batch_id)
 
     _run(spark, layout, run, best_copy_updates, [handle], "update", max_files_per_trigger)
-    return staged.current()
+    return latest_rows(spark.read.parquet(f"{run}/staged"), TRIP_KEY).select(*STAGED_TRIP_COLUMNS)
 
 
 def stream_stage_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +149,6 @@ def quality_counts_pass(
     layout: Layout,
     run: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 50,
 ) -> DataFrame:
     """Checks 1 to 5 (the staged-trip checks) kept current from signed changes.
 
@@ -160,15 +159,21 @@ def quality_counts_pass(
     counts = RunningAggregate(
         spark, f"{run}/counts", ["payment_type"], ["rows", "null_pickup", "null_distance", "null_fare"]
     )
-    staged = ChangeLogTable(spark, f"{run}/staged", TRIP_KEY, STAGED_TRIP_COLUMNS, compact_every)
+
+    def replaced_rows(improved: DataFrame, batch_id: int) -> DataFrame:
+        """The survivors that improved ones take the place of."""
+        before = spark.read.parquet(f"{run}/staged").where(F.col("batch_id") < batch_id)
+        keys = improved.select(*[F.col(c).alias(f"new_{c}") for c in TRIP_KEY])
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in TRIP_KEY))
+        return latest_rows(before.join(keys, same, "left_semi"), TRIP_KEY)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        rows = changed_rows(updates)
-        replaced = staged.before(rows.where(F.col("change") == IMPROVED), batch_id)
-        staged.write(rows, batch_id)
+        # Stored first: the counts below read the changed rows, not the stream's aggregation again.
+        write_batch(changed_rows(updates), f"{run}/staged", batch_id)
+        rows = spark.read.parquet(f"{run}/staged/batch_id={batch_id}")
+        replaced = replaced_rows(rows.where(F.col("change") == IMPROVED), batch_id)
         changes = rows.select(F.lit(1).alias("sign"), *STAGED_TRIP_COLUMNS)
-        if replaced is not None:
-            changes = changes.unionByName(replaced.select(F.lit(-1).alias("sign"), *STAGED_TRIP_COLUMNS))
+        changes = changes.unionByName(replaced.select(F.lit(-1).alias("sign"), *STAGED_TRIP_COLUMNS))
         sign = F.col("sign")
 
         def signed_nulls(c):

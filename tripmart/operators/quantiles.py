@@ -1,18 +1,14 @@
-"""Exact quantiles with linear interpolation, computed without gathering a column in one task.
+"""Exact quantiles with linear interpolation, found by distributed selection.
 
-The value at rank r (0-based, among the sorted non-null values) is found from
-prefix sums over the column's distinct values:
+Quantile q of n values sits at position (n-1)*q, between the values of ranks floor and
+ceil, as pandas and numpy interpolate. To find them, each distinct value is counted once
+(map-side combined). A column with many distinct values is cut into value ranges of about
+equal size; counting the rows of each range tells which ones hold a wanted rank, and
+all others are dropped. This repeats until the ranges left are small. Only these are
+sorted, one range to a task, so no pass ever sorts a whole column.
 
-1. count each distinct value (map-side combined);
-2. split each column's distinct values into ``buckets`` value ranges using an
-   approximate quantile sketch (bounded memory; it only balances the work);
-3. total the counts per range and take prefix sums over the ranges (a small table,
-   broadcast back);
-4. take prefix sums within each range, so every value knows its rank interval.
-
-No task ever holds more than one range of one column, and the answer is exact
-whatever the sketch returns. Quantile q sits at position (n-1)*q between the
-values of ranks floor and ceil, as pandas and numpy interpolate.
+The ranges come from an approximate sketch in bounded memory. It only balances the
+work: the answer is exact whatever it returns.
 """
 
 from __future__ import annotations
@@ -22,54 +18,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.session import stored
+
+#: Value ranges that a range is cut into, and distinct values that need no further cut.
 DEFAULT_BUCKETS = 64
+SORTED_VALUES = 100_000
 
 
-def rank_intervals(values: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Distinct values per key with their rank interval [start, end) and the key's count n."""
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    return rank_counted(counts, keys, value, buckets)
+def _wanted_ranks(probs: Sequence[float]):
+    """The ranks next to each quantile's position, for the count n."""
+    positions = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    return F.array(*[f(position) for position in positions for f in (F.floor, F.ceil)])
 
 
-def rank_counted(counts: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """rank_intervals for values already counted: one row per (key, distinct value) with count __c."""
-    keys = list(keys)
+def _narrowed(rows: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int) -> DataFrame:
+    """Cut every range (__range, with __off rows below it) and keep the pieces that hold a wanted rank."""
+    part = [*keys, "__range"]
     splits = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx(value, splits, 10 * buckets) if splits else F.array().cast(f"array<{_type(counts, value)}>")
-    bounds = counts.groupBy(*keys).agg(sketch.alias("__bounds"), F.sum("__c").alias("n"))
-    # Value ranges as rows (key, bucket, lo, hi): range k holds lo <= v < hi, open at both ends.
-    # At most `buckets` rows per profiled column, so the table is broadcast.
-    k = F.col("__bucket")
-    ranges = bounds.select(
-        *keys, "n", F.explode(F.sequence(F.lit(0), F.size("__bounds"))).alias("__bucket"), "__bounds"
-    ).select(
-        *keys,
-        "n",
-        "__bucket",
-        F.when(k > 0, F.element_at("__bounds", k)).alias("__lo"),
-        F.when(k < F.size("__bounds"), F.element_at("__bounds", k + 1)).alias("__hi"),
-    )
-    v = counts[value]
-    r = F.broadcast(ranges.select(*[F.col(c).alias(f"__r_{c}") for c in keys], "n", "__bucket", "__lo", "__hi"))
-    cond = None
-    for c in keys:
-        term = counts[c] == r[f"__r_{c}"]
-        cond = term if cond is None else cond & term
-    cond = cond & (r["__lo"].isNull() | (v >= r["__lo"])) & (r["__hi"].isNull() | (v < r["__hi"]))
-    placed = counts.join(r, cond).drop(*[f"__r_{c}" for c in keys], "__lo", "__hi")
-    per_bucket = placed.groupBy(*keys, "__bucket").agg(F.sum("__c").alias("__bc"))
-    offsets = per_bucket.withColumn(
-        "__off", F.sum("__bc").over(Window.partitionBy(*keys).orderBy("__bucket")) - F.col("__bc")
-    ).drop("__bc")
-    # At most `buckets` rows per profiled column.
-    ranked = placed.join(F.broadcast(offsets), keys + ["__bucket"])
-    within = Window.partitionBy(*keys, "__bucket").orderBy(value)
-    end = F.col("__off") + F.sum("__c").over(within)
-    return ranked.withColumn("__end", end).withColumn("__start", F.col("__end") - F.col("__c"))
-
-
-def _type(df: DataFrame, column: str) -> str:
-    return df.schema[column].dataType.simpleString()
+    bounds = rows.groupBy(*part).agg(F.array_distinct(F.percentile_approx(value, splits, 10 * buckets)).alias("__bounds"))
+    # At most `buckets` numbers for each range, and a few ranges for each column.
+    placed = rows.join(F.broadcast(bounds), part)
+    piece = F.size(F.filter("__bounds", lambda bound: bound < F.col(value)))
+    placed = placed.withColumn("__piece", piece).drop("__bounds")
+    counts = placed.groupBy(*part, "__off", "n", "__piece").agg(F.sum("__c").alias("__rows"))
+    before = Window.partitionBy(*part).orderBy("__piece")
+    start = F.col("__off") + F.sum("__rows").over(before) - F.col("__rows")
+    counts = counts.withColumn("__start", start)
+    held = F.exists(_wanted_ranks(probs), lambda rank: (F.col("__start") <= rank) & (rank < F.col("__start") + F.col("__rows")))
+    kept = counts.where(held).select(*part, "__piece", "__start")
+    found = placed.drop("__off").join(F.broadcast(kept), [*part, "__piece"])
+    name = F.concat_ws(".", "__range", "__piece")
+    return found.select(*keys, value, "__c", "n", name.alias("__range"), F.col("__start").alias("__off"))
 
 
 def exact_quantiles(
@@ -78,19 +57,38 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     buckets: int = DEFAULT_BUCKETS,
+    sorted_values: int = SORTED_VALUES,
 ) -> DataFrame:
     """Per key: n and, for each prob i, the neighbouring values q{i}_lo, q{i}_hi and weight q{i}_frac.
 
     ``values`` holds one row per non-null value. Interpolate as lo + (hi - lo) * frac.
     """
-    return quantiles_of_ranked(rank_intervals(values, keys, value, buckets), keys, value, probs)
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    return exact_quantiles_counted(stored(counts, "value-counts"), keys, value, probs, buckets, sorted_values)
 
 
 def exact_quantiles_counted(
-    counts: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    buckets: int = DEFAULT_BUCKETS,
+    sorted_values: int = SORTED_VALUES,
 ) -> DataFrame:
     """exact_quantiles for values already counted (one row per key and distinct value, count __c)."""
-    return quantiles_of_ranked(rank_counted(counts, keys, value, buckets), keys, value, probs)
+    totals = counts.groupBy(*keys).agg(F.sum("__c").alias("n"))
+    rows = counts.join(F.broadcast(totals), list(keys)).withColumns({"__range": F.lit(""), "__off": F.lit(0).cast("bigint")})
+    before = None
+    while True:
+        most = rows.groupBy(*keys, "__range").count().agg(F.max("count")).first()[0] or 0
+        if most <= sorted_values or most == before:  # the second: a sketch too coarse to cut any further
+            break
+        before = most
+        rows = stored(_narrowed(rows, keys, value, probs, max(buckets, 2)), "value-ranges")
+    within = Window.partitionBy(*keys, "__range").orderBy(value)
+    end = F.col("__off") + F.sum("__c").over(within)
+    ranked = rows.withColumn("__end", end).withColumn("__start", F.col("__end") - F.col("__c"))
+    return quantiles_of_ranked(ranked, keys, value, probs)
 
 
 def quantiles_of_ranked(ranked: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,67 +28,19 @@ def read_if_present(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-class ChangeLogTable:
-    """A keyed table upserted by signed changes and read as the latest row per key (merge on read).
+def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to a Parquet table; a replayed batch replaces its own rows."""
+    rows.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
-    Every ``compact_every`` batches the current rows are written once as a
-    snapshot beside the log; reads then take that snapshot plus only the newer
-    batch folders (pruned by batch_id), so reads stop growing with the history.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: Sequence[str],
-        columns: Sequence[str],
-        compact_every: int = 50,
-    ):
-        self.spark, self.root, self.key, self.columns = spark, root.rstrip("/"), list(key), list(columns)
-        self.snapshots = f"{self.root}_snapshots"
-        self.compact_every = compact_every
-
-    def write(self, upserts: DataFrame, batch_id: int) -> None:
-        upserts.select(*self.columns).write.mode("overwrite").parquet(_batch_path(self.root, batch_id))
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            snapshot = self._latest(self._rows_until(batch_id))
-            snapshot.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
-
-    def _rows_until(self, last_batch: int) -> DataFrame | None:
-        """Log rows of batches up to last_batch, starting from the newest snapshot before it."""
-        log = read_if_present(self.spark, self.root)
-        if log is None:
-            return None
-        log = log.where(F.col("batch_id") <= last_batch)
-        snaps = read_if_present(self.spark, self.snapshots)
-        upto = None
-        if snaps is not None:
-            upto = snaps.where(F.col("upto") < last_batch).agg(F.max("upto")).first()[0]
-        if upto is None:
-            return log
-        base = snaps.where(F.col("upto") == upto).select(*self.columns, F.col("upto").alias("batch_id"))
-        return base.unionByName(log.where(F.col("batch_id") > upto).select(*self.columns, "batch_id"))
-
-    def _latest(self, log: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*self.key).orderBy(F.col("batch_id").desc())
-        return log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*self.columns)
 
-    def current(self) -> DataFrame:
-        """The newest upsert of every key; a shuffle on the key over the snapshot and newer batches."""
-        return self._latest(self._rows_until(2**62))
+def latest_rows(batches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that has one, where a batch has a key once at most.
 
-    def before(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
-        """The rows that the given keys held before this batch (NULL key parts match each other)."""
-        log = self._rows_until(batch_id - 1)
-        if log is None:
-            return None
-        k = keys.select(*[F.col(c).alias(f"__k_{c}") for c in self.key]).distinct()
-        cond = None
-        for c in self.key:
-            term = log[c].eqNullSafe(k[f"__k_{c}"])
-            cond = term if cond is None else cond & term
-        hits = log.join(k, cond, "left_semi")
-        return self._latest(hits)
+    One aggregation, combined before the shuffle; NULL key parts equal each other.
+    """
+    rest = [c for c in batches.columns if c not in (*key, "batch_id")]
+    newest = F.max_by(F.struct(*rest), "batch_id")
+    return batches.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
 class RunningAggregate:
