@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.spans import find_spans
+from tripmart.llm.spans import find_spans, in_blocks, let, overlaps_any
 from tripmart.session import ScratchTables
 
 KINDS = ("email", "ip", "card", "phone", "number")
@@ -212,9 +212,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     found = docs.select(F.col(id_column).alias("id"), text.alias("text")).select(
         "id", strict.alias("strict"), numbers.alias("numbers")
     )
-    free = F.filter(
-        "numbers", lambda n: ~F.exists("strict", lambda s: (s["start"] < n["end"]) & (n["start"] < s["end"]))
-    )
+    free = let(in_blocks(F.col("strict")), lambda blocks: F.filter("numbers", lambda n: ~overlaps_any(n, blocks)))
     found = scratch.store(found.select("id", "strict", F.when(F.size("numbers") > 0, free).alias("numbers")), "spans")
 
     patterns = found.select(F.explode("numbers").alias("n")).groupBy(*(f"n.{k}" for k in LABELERS)).count().collect()
