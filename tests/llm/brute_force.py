@@ -46,12 +46,15 @@ def near_duplicates(docs: dict[int, str | None], n: int, similarity: float = 0.8
 
 
 def leaks(docs: dict[int, str | None], items: dict[int, str], n: int = 5, containment: float = 0.8) -> set[tuple[int, int]]:
-    sets = {item: shingles(text, n) for item, text in items.items() if len(WORD.findall(text or "")) >= n}
+    lengths = {item: min(n, len(WORD.findall(text or ""))) for item, text in items.items()}
+    sets = {item: shingles(items[item], k) for item, k in lengths.items() if k}
+    words = {doc: len(WORD.findall(text or "")) for doc, text in docs.items()}
     return {
         (doc, item)
         for doc, text in docs.items()
-        for held in [shingles(text, n)]
         for item, s in sets.items()
+        if words[doc] >= lengths[item]
+        for held in [shingles(text, lengths[item])]
         if len(s & held) >= containment * len(s) - 1e-9
     }
 

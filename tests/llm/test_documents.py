@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -99,7 +100,7 @@ def test_suffix_array():
 
 def test_leaked_items(spark, docs, empty):
     words = PASSAGE.split()
-    items = {0: " ".join(words[5:40]), 1: edited(" ".join(words[50:90]), 1), 2: prose(30), 3: "of the", 4: None}
+    items = {0: " ".join(words[5:40]), 1: edited(" ".join(words[50:90]), 1), 2: prose(30), 3: "of the", 4: None, 5: "WORD", None: " ".join(words[60:99]), 6: " "}
     benchmark = spark.createDataFrame([*items.items(), (0, items[0])], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in leaked_items(docs, benchmark).collect()}
     assert found == brute_force.leaks(DOCS, items) and len(found) >= 8
@@ -191,6 +192,14 @@ def test_shards(spark, docs, empty):
 
 
 # Addresses, numbers and keys below are made up for the test.
+def test_many_places_in_one_text(spark):
+    """More matches than are placed together, with numbers between them and inside them."""
+    text = " ".join(f"a{k}@b{k}.com, +49 30 {1000000 + k}" for k in range(600))
+    found = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()["spans"]
+    places = {(m.start(), 0, m.end()) for m in re.finditer(r"a\d+@\S+com", text)} | {(m.start(), 3, m.end()) for m in re.finditer(r"\+49 30 \d+", text)}
+    assert {tuple(s) for s in found} == places and len(places) == 1200
+
+
 PRIVATE = {
     1: "mail a.b@x.org, then _q@a.b_c@d.ee and @no or x@y", 2: "ip 10.0.0.255.1.2.3.4 and 999.1.1.1 or 01.2.3.4",
     3: "card 4111 1111 1111 1111 and 4111-1111-1111-1112 and 79927398713", 4: "call +1 (017) 555-7713 or +49 30 1234",

@@ -35,13 +35,17 @@ class ItemIndex:
     """The sketches and full shingle sets of one block of items."""
 
     def __init__(self, items: list[tuple[int, str]], n: int, containment: float):
-        self.n, self.words = n, {}
+        self.words, lengths = {}, set()
         sets = {}
         for item, text in items:
             words = text.encode().translate(LOWER).split()
-            if len(words) >= n:
+            if words:
                 ids = [self.words.setdefault(w, len(self.words) + 1) for w in words]
-                sets[item] = np.unique(self._shingles(np.array(ids, np.uint64))[1])
+                # An item shorter than a shingle is one shingle of all its words.
+                length = min(n, len(words))
+                lengths.add(length)
+                sets[item] = np.unique(self._shingles(np.array(ids, np.uint64), length))
+        self.lengths = sorted(lengths)
         self.sizes = {item: len(s) for item, s in sets.items()}
         self.needed = {item: int(np.ceil(containment * size - 1e-9)) for item, size in self.sizes.items()}
         partitions = defaultdict(list)
@@ -58,24 +62,24 @@ class ItemIndex:
         for h, item in pairs:
             self.items_of[h].append(item)
 
-    def _shingles(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of the shingles whose words are all known."""
-        count = len(ids) - self.n + 1
+    def _shingles(self, ids: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the shingles whose words are all known."""
+        count = len(ids) - length + 1
         if count < 1:
-            return np.empty(0, int), np.empty(0, np.uint64)
+            return np.empty(0, np.uint64)
         known = np.concatenate([[0], np.cumsum(ids > 0)])
-        at = np.flatnonzero(known[self.n :] - known[:count] == self.n)
+        at = np.flatnonzero(known[length:] - known[:count] == length)
         h = np.zeros(len(at), np.uint64)
-        for k in range(self.n):
+        for k in range(length):
             h = mix(h * _FACTOR + ids[at + k])
-        return at, h
+        return h
 
     def search(self, text: str) -> list[tuple[int, int]]:
         """(item, shared shingles) for every item that the text holds enough of."""
         known = self.words.get
         words = text.encode().translate(LOWER).split()
         ids = np.fromiter((known(w, 0) for w in words), np.uint64, len(words))
-        hashes = np.unique(self._shingles(ids)[1])
+        hashes = np.unique(np.concatenate([np.empty(0, np.uint64), *(self._shingles(ids, k) for k in self.lengths)]))
         if not len(hashes) or not np.isin(hashes, self.sketch, assume_unique=True).any():
             return []
         shared: dict[int, int] = defaultdict(int)
@@ -85,9 +89,10 @@ class ItemIndex:
         return [(item, count) for item, count in sorted(shared.items()) if count >= self.needed[item]]
 
 
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[list[tuple[str | None, str]]]:
     """The distinct items in blocks of at most about BLOCK_BYTES, fetched one block at a time."""
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).dropna().distinct()
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("text"))
+    items = items.where("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(total // BLOCK_BYTES) + 1
     for k in range(n):
@@ -107,16 +112,16 @@ def leaked_items(
 ) -> DataFrame:
     """One row per document and item found in it: the two ids, shared_shingles, item_shingles, containment.
 
-    A-Z are lower-cased. Items shorter than a shingle are too common to prove a
-    leak and match nothing, as do NULL texts. If one item id stands for several
-    texts, each text is searched and the id is reported once, for its best match.
+    A-Z are lower-cased. An item shorter than a shingle is found where all its words
+    stand in a row. NULL texts and texts without words match nothing. If one item id, NULL included,
+    stands for several texts, each text is searched and the id is reported once, for its best match.
     """
     spark = docs.sparkSession
     # Ids travel as text, as pandas would turn integers with a NULL among them into floats.
     texts = docs.select(F.col(id_column).cast("string").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     found = None
     for block in _blocks(benchmark, item_column, item_text_column):
-        rows = sorted(block)
+        rows = sorted(block, key=lambda row: (row[0] or "", row[1]))
         index = spark.sparkContext.broadcast(
             (ItemIndex([(k, text) for k, (_, text) in enumerate(rows)], shingle_words, containment), [r[0] for r in rows])
         )
@@ -131,14 +136,13 @@ def leaked_items(
                 ]
                 yield pd.DataFrame(hits, columns=["id", "item", "shared", "size", "containment"])
 
-        item_type = benchmark.schema[item_column].dataType.simpleString()
-        schema = f"id string, item {item_type}, shared long, size long, containment double"
+        schema = "id string, item string, shared long, size long, containment double"
         part = texts.mapInPandas(search, schema)
         found = part if found is None else found.unionByName(part)
     best = found.groupBy("id", "item").agg(F.max(F.struct("containment", "shared", "size")).alias("best"))
     return best.select(
         F.col("id").cast(docs.schema[id_column].dataType).alias(id_column),
-        F.col("item").alias(item_column),
+        F.col("item").cast(benchmark.schema[item_column].dataType).alias(item_column),
         F.col("best.shared").alias("shared_shingles"),
         F.col("best.size").alias("item_shingles"),
         F.col("best.containment").alias("containment"),
