@@ -156,9 +156,9 @@ def take_documents(docs: DataFrame, id_column: str = "doc_id", seed: int = 17, *
     """
     mixed = mix_sources(docs, id_column=id_column, seed=seed, **settings).where("taken > 0")
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed + 1)), F.lit(1 << 20)) / float(1 << 20)
-    copies = mixed.select(
-        F.col(id_column).alias("_id"), F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("_copies")
-    )
-    copies = copies.groupBy("_id").agg(F.max("_copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col(id_column).eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    copies = mixed.select(F.col(id_column).alias("id"), F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("copies"))
+    copies = copies.groupBy("id").agg(F.max("copies").alias("copies")).where("copies > 0").withColumnRenamed("id", "mixed_id")
+    # The document travels as one column, so its own names cannot clash with those used here.
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(id_column).alias("id"))
+    taken = whole.join(copies, F.col("id").eqNullSafe(F.col("mixed_id")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("doc.*")
