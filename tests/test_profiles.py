@@ -75,3 +75,12 @@ def test_approximate_profile_within_rank_bound(spark):
         rank = ordered.index(got)
         assert abs(rank - (n - 1) * q) <= 0.01 * n
     assert r["count"] == n and math.isclose(r.mean, sum(values) / n)
+
+
+def test_preview_goes_on_in_the_next_part_file(spark, scratch_dir):
+    folder = f"{scratch_dir}/part files"
+    for k in range(4):
+        spark.range(2 * k, 2 * k + 2).coalesce(1).write.mode("append").parquet(f"{folder}/part={k}")
+    rows = profiling.preview_rows(spark.read.parquet(*(f"{folder}/part={k}" for k in range(4))), 5).collect()
+    assert [tuple(r) for r in rows] == [(k, k) for k in range(5)]
+    assert profiling.preview_rows(spark.read.parquet(folder).where("false").select("id"), 0).count() == 0

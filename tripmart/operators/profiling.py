@@ -10,8 +10,9 @@ shrink map-side before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,12 +272,19 @@ def profile_directory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> D
 
 
 def preview_rows(df: DataFrame, n: int = 3) -> DataFrame:
-    """The first n rows in stored order, with their row index; part files follow one another by name."""
-    columns = [F.col(f"`{c}`") for c in df.columns]
-    at = F.struct("_metadata.file_path", "_metadata.row_index")
-    first = df.where(F.col("_metadata.row_index") < n).select(at.alias("_at"), *columns).orderBy("_at").limit(n)
-    index = (F.row_number().over(Window.orderBy("_at")) - 1).alias("row_index")
-    return first.select(index, *columns).orderBy("row_index")
+    """The first n rows in stored order, with their row index; part files follow one another by name.
+
+    Files are opened one by one until n rows are found, and a file is read only up to the
+    last of them, so the work does not grow with the data.
+    """
+    rows: list[tuple] = []
+    for path in sorted(df.inputFiles()):
+        one = df.sparkSession.read.schema(df.schema).parquet(unquote(path))
+        rows += [(len(rows) + k, *row) for k, row in enumerate(one.take(n - len(rows)))]
+        if len(rows) >= n:
+            break
+    schema = T.StructType([T.StructField("row_index", T.IntegerType()), *df.schema.fields])
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def profile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

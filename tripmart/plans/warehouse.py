@@ -23,7 +23,7 @@ import hashlib
 import json
 import time
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -86,14 +86,18 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def write_parts(self, df: DataFrame, table: str, part: Column) -> dict[str, str]:
+    def write_parts(
+        self, df: DataFrame, table: str, part: Column, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> dict[str, str]:
         """Write df as new parts of table, named by the text column `part`; returns their folders.
 
         Spark sizes the files: small parts get one, large ones several. Without rows
-        there is one part, "empty".
+        there is one part, "empty". ``watch`` gets the rows as they go to the files, after the
+        last shuffle, and may observe them.
         """
         path = self._new_version(table)
-        df.withColumn(PART, part).hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        rows = watch(df.withColumn(PART, part).hint("rebalance", PART))
+        rows.write.mode("errorifexists").partitionBy(PART).parquet(path)
         folder, fs = self._path(path)
         names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
         if not names:

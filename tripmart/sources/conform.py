@@ -8,6 +8,7 @@ case-insensitive name and the groups are unioned. No row passes through the driv
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +75,25 @@ def conform_trips(df: DataFrame, null_markers: bool = True, keep: Sequence[str]
     return df.select(*cols, *[F.col(k) for k in keep])
 
 
+#: Files whose footers are read at the same time.
+FOOTER_READS = 16
+
+
+def file_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.StructType]:
+    """The physical schema of each path, in path order.
+
+    A footer is read by a small Spark task; many of them run at once, so that a
+    long history of files does not wait for one after the other.
+    """
+    ordered = sorted(paths)
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        return dict(zip(ordered, pool.map(lambda p: spark.read.parquet(p).schema, ordered)))
+
+
 def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[tuple[T.StructType, list[str]]]:
     """Group paths by their physical schema (one footer read per path)."""
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for p in sorted(paths):
-        schema = spark.read.parquet(p).schema
+    for p, schema in file_schemas(spark, paths).items():
         groups.setdefault(schema.json(), (schema, []))[1].append(p)
     return list(groups.values())
 
@@ -113,9 +128,8 @@ def schema_drift(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Reads only file footers: the report is built from schemas, not rows.
     """
     rows = []
-    for p in sorted(paths):
-        fields = spark.read.parquet(p).schema.fields
-        by_lower = {f.name.lower(): f for f in fields}
+    for p, schema in file_schemas(spark, paths).items():
+        by_lower = {f.name.lower(): f for f in schema.fields}
         file_name = p.rstrip("/").rsplit("/", 1)[-1]
         for name, target in RAW_TRIP_FIELDS:
             f = by_lower.get(name.lower())
