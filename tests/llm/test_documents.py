@@ -182,6 +182,27 @@ def test_apportionment_follows_the_highest_quotients():
         assert source_mix.apportion(targets, seats).tolist() == given
 
 
+def test_shard_quotas_are_stretches_of_one_apportionment(spark):
+    targets, shards = np.array([9000.0, 5000.0, 1985.0, 15.0]), 7
+    blocks, given, expected = int(targets.sum()) // source_mix.BLOCK_WORDS, [0] * 4, []
+    for k in range(shards):
+        while sum(given) < blocks * (k + 1) // shards:
+            given[max(range(4), key=lambda s: targets[s] / (2 * given[s] + 1))] += 1
+        expected.append(list(given))
+    assert source_mix.quota_ends(targets, shards).tolist() == expected
+    # The mix follows them: whole blocks of each source in each shard, but for the few that settle a source.
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('w ', 20 + id % 9) AS text", "concat('s', least(id % 5, 2)) AS source")
+    mixed = source_mix.mix_sources(docs, shards=shards)
+    assert mixed.where("taken <> aggregate(shard_words, 0L, (a, b) -> a + b)").count() == 0
+    totals = {r.source: r.target for r in mixed.select("source", "target").distinct().collect()}
+    ends = source_mix.quota_ends(np.array([totals[s] for s in sorted(totals)]), shards)
+    quotas = np.diff(ends, axis=0, prepend=0) * source_mix.BLOCK_WORDS
+    parts = mixed.select("source", F.explode(F.arrays_zip("shards", "shard_words")).alias("p")).groupBy("source", "p.shards").agg(F.sum("p.shard_words").alias("n"))
+    rows = parts.collect()
+    assert len(rows) == quotas.size
+    assert all(abs(r.n - quotas[r.shards, sorted(totals).index(r.source)]) <= 2 * source_mix.BLOCK_WORDS for r in rows)
+
+
 def test_shards(spark, docs, empty):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     rows = shard_documents(many, [1.0] * 40).toPandas()

@@ -76,7 +76,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
-    return mix_sources(read_table(spark, folder, "documents")).drop("source")
+    return mix_sources(read_table(spark, folder, "documents")).drop("source", "shards", "shard_words")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

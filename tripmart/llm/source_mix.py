@@ -1,22 +1,26 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-A source whose target is several times its size is taken whole as often as that.
-Only the words then missing are apportioned: they are given out one by one, each to
-the source with the highest quotient target / (2 * words given + 1), which yields
-whole numbers that follow the targets without favouring large or small sources.
-
-Documents are dealt into shards by a hash of their id, so that each shard is a small
-copy of the corpus. The words of a source lie in one line through all shards, and its
-missing words are spread evenly over that line. So what the shards take adds up to
-the source's number exactly, however few words it has in each. In a shard they come
-from a seeded choice of blocks.
-
-Shards are of bounded size and independent, so a source that holds most of the
-corpus is spread over all of them.
+The mix is a number of shards made of equal blocks of words. Its blocks are given out
+one by one, each to the source with the highest quotient target / (2 * blocks given + 1).
+A shard holds the blocks between two points of this sequence, so its quotas are whole
+numbers, never negative, and add up to the apportionment of all blocks.
+
+The texts of a source lie in one long line, in an order drawn from their ids, which is cut
+into blocks. The source fills its quotas with these blocks in a seeded order, and begins
+again when they are used up. Texts do not divide evenly, so at the end a source may be a few
+blocks ahead or behind: its last block is cut where its target is reached, and blocks
+beyond its quotas go to the shards in turn. So every source meets its target to the
+word, however small it is.
+
+Only names and totals of the sources reach the driver, with one number for each shard.
+Which blocks a text covers follows from its place in the line alone, so texts are mixed
+independently of each other and a source that holds most of the corpus is no burden.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from heapq import heapify, heapreplace
 from math import gcd
 
 import numpy as np
@@ -27,9 +31,10 @@ from pyspark.sql import functions as F
 from tripmart.llm.text import word_count
 from tripmart.session import stored
 
-#: Documents in a shard, and words in a block.
-SHARD_DOCS = 500
+#: Words in a block, shards of a mix, and documents that are put in order together.
 BLOCK_WORDS = 64
+MIX_SHARDS = 64
+STRETCH_DOCS = 5000
 
 
 def source_targets(sizes: list[int], weights: list[float], repeats: float) -> list[float]:
@@ -65,27 +70,48 @@ def apportion(targets: np.ndarray, seats: int) -> np.ndarray:
         return given
     low = (targets / targets.sum()) * max(seats - len(targets), 0)
     given = np.maximum(np.floor(low + 0.5).astype(np.int64) - 1, 0)
-    while given.sum() < seats:
-        given[int(np.argmax(targets / (2 * given + 1)))] += 1
+    quotients = [(-target / (2 * n + 1), k) for k, (target, n) in enumerate(zip(targets.tolist(), given.tolist()))]
+    heapify(quotients)
+    for _ in range(seats - int(given.sum())):
+        k = quotients[0][1]
+        given[k] += 1
+        heapreplace(quotients, (-float(targets[k]) / (2 * int(given[k]) + 1), k))
     return given
 
 
-def _chosen(start: np.ndarray, size: np.ndarray, line: int, wanted: int, seed: int) -> np.ndarray:
-    """Words chosen of each document of a line of `line` words, `wanted` in all."""
-    blocks = max(1, round(line / BLOCK_WORDS))
-    edges = np.arange(blocks + 1) * line // blocks
-    # A seeded order of the blocks: multiply by a number without a common factor, then shift.
-    factor = next(f for f in range(blocks * 5 // 8 + seed % 7 + 1, 3 * blocks + 9) if gcd(f, blocks) == 1)
-    order = np.argsort((np.arange(blocks) * factor + seed) % blocks)
-    length, used = np.diff(edges)[order], np.zeros(blocks, np.int64)
-    used[order] = np.clip(wanted - (length.cumsum() - length), 0, length)
-    before = used.cumsum() - used
+def quota_ends(targets: np.ndarray, shards: int) -> np.ndarray:
+    """For each shard (row) and source (column), the blocks that the source gives up to the end of the shard."""
+    blocks = int(targets.sum()) // BLOCK_WORDS
+    return np.array([apportion(targets, blocks * (k + 1) // shards) for k in range(shards)])
+
 
-    def up_to(at: np.ndarray) -> np.ndarray:
-        block = np.minimum(np.searchsorted(edges, at, "right") - 1, blocks - 1)
-        return before[block] + np.minimum(at - edges[block], used[block])
+def _fill(start: np.ndarray, size: np.ndarray, line: int, words: int, ends: np.ndarray, seed: int):
+    """(document, shard, words) of all texts, given where they start in a source's line of `line` words.
 
-    return up_to(start + size) - up_to(start)
+    The source gives `words` words in all; ends are its quotas up to each shard.
+    """
+    blocks = -(-line // BLOCK_WORDS)
+    short = line - (blocks - 1) * BLOCK_WORDS
+    # A seeded order of the blocks: multiply by a number without a common factor, then shift.
+    factor = next(f for f in range(1_000_003 + seed, 2_000_003 + seed) if gcd(f, blocks) == 1)
+    first = start // BLOCK_WORDS
+    count = np.where(size > 0, (start + size - 1) // BLOCK_WORDS - first + 1, 0)
+    doc = np.repeat(np.arange(len(size)), count)
+    block = np.arange(len(doc)) + np.repeat(first - (count.cumsum() - count), count)
+    rank = (block * factor + seed) % blocks
+    last = ((blocks - 1) * factor + seed) % blocks
+    before = rank * BLOCK_WORDS - np.where(rank > last, BLOCK_WORDS - short, 0)
+    length = np.where(block == blocks - 1, short, BLOCK_WORDS)
+    begin = np.maximum(start[doc] - block * BLOCK_WORDS, 0)
+    end = np.minimum(start[doc] + size[doc] - block * BLOCK_WORDS, length)
+    found = []
+    for turn in range(words // line + 1):
+        used = np.clip(words - turn * line - before, 0, length)
+        got = np.clip(np.minimum(end, used) - begin, 0, None)
+        number = turn * blocks + rank
+        shard = np.where(number < ends[-1], np.searchsorted(ends, number, "right"), number % len(ends))
+        found.append(np.stack([doc, shard, got])[:, got > 0])
+    return np.concatenate(found, axis=1)
 
 
 def mix_sources(
@@ -93,57 +119,69 @@ def mix_sources(
     weights: tuple[float, ...] = (1, 2, 3),
     repeats: int = 3,
     seed: int = 17,
+    shards: int = MIX_SHARDS,
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """One row per document: id, source, size, source_size, target and taken.
+    """One row per document: id, source, size, source_size, target, taken, shards and shard_words.
 
     Sizes count words. Sources in code-point order, NULL last, get the weights in
     turn. taken is how many of the document's words the mix holds, repeats
     counted: never more than `repeats` times its size, and for a source its target
-    in all, rounded to whole words. Equal inputs give equal mixes. Empty texts take
-    no part.
+    in all, rounded to whole words. shards lists the shards of the mix that these words go
+    to, and shard_words how many go to each. Equal inputs give equal mixes, also where ids
+    are missing or repeat. Empty texts take no part.
     """
     sized = docs.select(
         # Ids travel as text, as pandas would turn integers with a NULL among them into floats.
         F.col(id_column).cast("string").alias("id"),
         F.col(source_column).alias("source"),
+        F.coalesce(F.concat(F.lit("="), F.col(source_column)), F.lit("")).alias("name"),
         word_count(F.col(text_column)).alias("size"),
         F.xxhash64(id_column, F.lit(seed)).alias("order"),
     )
     sized = stored(sized, "source-mix")
     # One row per source comes to the driver: names and totals, never documents.
-    sources = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).collect()
+    sources = sized.groupBy("source", "name").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in sources]
     targets = source_targets(sizes, [weights[k % len(weights)] for k in range(len(sizes))], repeats)
-    shards = max(1, sum(r["docs"] for r in sources) // SHARD_DOCS)
-    whole = [int(target // size) if size else 0 for size, target in zip(sizes, targets)]
-    missing = np.array([target - times * size for size, target, times in zip(sizes, targets, whole)])
-    extra = apportion(missing, round(missing.sum())).tolist()
-    share = {r["source"]: s for r, *s in zip(sources, sizes, targets, whole, extra)}
-
-    def mix_shard(rows: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["order", "id"], ignore_index=True)
-        size, shard = rows["size"].to_numpy(), int(rows["shard"].iloc[0])
-        source_size, targets_, taken = np.zeros(len(rows), np.int64), np.zeros(len(rows)), np.zeros(len(rows), np.int64)
-        for name, line, end in zip(lines["name"], lines["line"].tolist(), lines["end"].tolist()):
-            name = None if pd.isna(name) else name
-            at = np.flatnonzero(rows["source"].isna() if name is None else rows["source"] == name)
-            total, target, times, more = share[name]
-            wanted = end * more // max(total, 1) - (end - line) * more // max(total, 1)
-            source_size[at], targets_[at] = total, target
-            taken[at] = times * size[at] + _chosen(size[at].cumsum() - size[at], size[at], line, wanted, seed + shard)
-        out = rows[["id", "source", "size"]]
-        return out.assign(source_size=source_size, target=targets_, taken=taken)
-
-    schema = "id string, source string, size long, source_size long, target double, taken long"
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
-    # Where each source's line ends in each shard: a row per shard and source.
-    lines = dealt.groupBy(F.col("shard").alias("part"), F.col("source").alias("name")).agg(F.sum("size").alias("line"))
-    lines = lines.withColumn("end", F.sum("line").over(Window.partitionBy("name").orderBy("part")))
-    mixed = dealt.groupBy("shard").cogroup(lines.groupBy("part")).applyInPandas(mix_shard, schema)
+    ends = quota_ends(np.array(targets), shards)
+    place = {r["name"]: k for k, r in enumerate(sources)}
+
+    def mix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            start, size = rows["start"].to_numpy(), rows["size"].to_numpy()
+            source = rows["name"].map(place).to_numpy()
+            found = [np.zeros((3, 0), np.int64)]
+            for k in np.unique(source):
+                at = np.flatnonzero(source == k)
+                if sizes[k]:
+                    doc, *rest = _fill(start[at], size[at], sizes[k], round(targets[k]), ends[:, k], seed)
+                    found.append(np.stack([at[doc], *rest]))
+            doc, shard, words = np.concatenate(found, axis=1)
+            pairs, which = np.unique(doc * shards + shard, return_inverse=True)
+            by_pair = np.bincount(which, words, len(pairs)).astype(np.int64)
+            cuts = np.searchsorted(pairs, np.arange(1, len(rows)) * shards)
+            yield rows[["id", "source", "size"]].assign(
+                source_size=[sizes[k] for k in source],
+                target=[targets[k] for k in source],
+                taken=np.bincount(doc, words, len(rows)).astype(np.int64),
+                shards=np.split(pairs % shards, cuts),
+                shard_words=np.split(by_pair, cuts),
+            )
+
+    # Where each text starts in its source's line: its place in a stretch, after all earlier stretches.
+    stretches = max(1, sum(r["docs"] for r in sources) // STRETCH_DOCS)
+    dealt = sized.withColumn("stretch", F.pmod(F.xxhash64("order"), F.lit(stretches)))
+    lines = dealt.groupBy("name", "stretch").agg(F.sum("size").alias("line"))
+    lines = lines.select("name", "stretch", (F.sum("line").over(Window.partitionBy("name").orderBy("stretch")) - F.col("line")).alias("earlier"))
+    inside = Window.partitionBy("name", "stretch").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("upto", F.sum("size").over(inside)).join(lines, ["name", "stretch"])
+    placed = placed.select("id", "source", "name", "size", (F.col("earlier") + F.col("upto") - F.col("size")).alias("start"))
+    schema = "id string, source string, size long, source_size long, target double, taken long, shards array<int>, shard_words array<long>"
+    mixed = placed.mapInPandas(mix, schema)
     return mixed.withColumn("id", F.col("id").cast(docs.schema[id_column].dataType)).withColumnRenamed("id", id_column)
 
 
