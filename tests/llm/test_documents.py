@@ -147,7 +147,10 @@ def test_token_shards_round_trip(spark, docs, scratch_dir, monkeypatch):
 
 def test_perfect_hash():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 62, 5000, dtype=np.uint64))
-    assert sorted(PerfectHash.build(keys).slots(keys)) == list(range(len(keys)))
+    built = PerfectHash.build(keys)
+    assert sorted(built.slots(keys)) == list(range(len(keys)))
+    stored = PerfectHash(built.sizes, built.words, built.before)
+    assert (stored.slots(keys[::7]) == built.slots(keys)[::7]).all()
     assert len(PerfectHash.build(keys[:0]).slots(keys[:0])) == 0
 
 

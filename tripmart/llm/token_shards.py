@@ -7,7 +7,7 @@ A shard is one row of a Parquet table:
     tokens          the ids of its documents, one after another, as little-endian unsigned 32-bit integers
     ids             its distinct document ids, ascending, as 64-bit integers
     ends            where each document id's tokens end, counted in tokens
-    index_sizes, index_bits   a minimal perfect hash over the ids
+    index_sizes, index_bits, index_ranks   a minimal perfect hash over the ids, ready for lookups
     prints, places  for each slot of the hash: a fingerprint of its id, and the id's place in `ids`
 
 A reader that wants one document opens the shard whose range holds the id, asks
@@ -42,7 +42,7 @@ KNOWN_WORDS = 1_000_000
 
 SHARD_SCHEMA = (
     "part int, number int, first_id long, last_id long, n_tokens long, tokens binary, ids binary, ends binary, "
-    "index_sizes binary, index_bits binary, prints binary, places binary"
+    "index_sizes binary, index_bits binary, index_ranks binary, prints binary, places binary"
 )
 
 
@@ -85,7 +85,7 @@ def _shard(part: int, number: int, ids: list[int], encoded: list[bytes]) -> tupl
     slots = index.slots(keys.view(np.uint64))
     prints, places = np.empty(len(keys), np.uint32), np.empty(len(keys), np.uint32)
     prints[slots], places[slots] = fingerprints(keys.view(np.uint64)), np.arange(len(keys))
-    arrays = (keys, np.cumsum(lengths), index.sizes, index.bits, prints, places)
+    arrays = (keys, np.cumsum(lengths), index.sizes, index.words, index.before, prints, places)
     return part, number, ids[0], ids[-1], int(lengths.sum()), b"".join(encoded), *(a.tobytes() for a in arrays)
 
 
@@ -95,7 +95,7 @@ class Shard:
     def __init__(self, row):
         array = lambda name, kind: np.frombuffer(getattr(row, name), kind)
         self.tokens, self.ids, self.ends = array("tokens", "<u4"), array("ids", np.int64), array("ends", np.int64)
-        self.index = PerfectHash(array("index_sizes", np.int64), array("index_bits", np.uint8))
+        self.index = PerfectHash(array("index_sizes", np.int64), array("index_bits", "<u8"), array("index_ranks", np.int64))
         self.prints, self.places = array("prints", np.uint32), array("places", np.uint32)
 
     def find(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
