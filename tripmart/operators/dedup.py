@@ -2,9 +2,10 @@
 
 The survivor of a key is the row that sorts first on a fixed column list
 (ascending, NULLs last), so the result never depends on row order or partitioning.
-``row_number() == 1`` lets Spark insert a WindowGroupLimit before the shuffle, so
-each map task sends at most one row per key: a key repeated in a third of all rows
-is reduced map-side and does not land whole in one task.
+Only rows with a repeated key are sorted and shuffled. There ``row_number() == 1`` lets
+Spark insert a WindowGroupLimit before the shuffle, so each map task sends at most one
+row per key: a key repeated in a third of all rows is reduced map-side and does not
+land whole in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.repeats import split_repeated
+
 
 def _ordering(order: Sequence[str]):
     return [F.col(c).asc_nulls_last() for c in order]
@@ -50,12 +53,16 @@ def rank_duplicates(df: DataFrame, key: Sequence[str], order: Sequence[str], nam
 def deduplicate(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the first in the fixed order.
 
-    Written as ``row_number() == 1`` so that Spark keeps only the first row per key
+    Rows whose key occurs once stay where they are. The choice among the others is
+    written as ``row_number() == 1`` so that Spark keeps only the first row per key
     in each map task before the shuffle (WindowGroupLimit).
     """
+    single, repeated = split_repeated(df, key)
+    if repeated is None:
+        return single
     helper = "__row_num"
     w = Window.partitionBy(*key).orderBy(*_ordering(order))
-    return df.withColumn(helper, F.row_number().over(w)).where(F.col(helper) == 1).drop(helper)
+    return single.unionByName(repeated.withColumn(helper, F.row_number().over(w)).where(F.col(helper) == 1).drop(helper))
 
 
 def duplicate_groups(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
