@@ -24,8 +24,11 @@ def test_fact_plan_from_stored_raw_tables(spark, scratch_dir):
     load_raw_tables(spark, Layout.discover(spark, data_dir("sf0.001")), wh)
     fact = models.build_facts(spark.table("raw.yellow_trips"), spark.table("raw.taxi_zones"))
     plan = _plan(fact)
-    assert plan.count("Exchange hashpartitioning") == 1, plan
-    assert plan.count("BroadcastHashJoin") == 2, plan
+    # Whole trips are shuffled once, and only those with a repeated key; the other two shuffles list repeated hashes.
+    assert plan.count("Exchange hashpartitioning(vendor_id") == 1, plan
+    assert plan.count("Exchange hashpartitioning") == 3, plan
+    # Two zone roles, and the repeated hashes for each of both kinds of trips.
+    assert plan.count("BroadcastHashJoin") == 4, plan
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(trip_distance), IsNotNull(fare_amount), IsNotNull(passenger_count)" in plan
     assert not any(node in plan for node in PYTHON_NODES)
