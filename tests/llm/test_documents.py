@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tripmart.llm import additive_model, decision_list, personal_data, source_mix
+from tripmart.llm import near_duplicates as near_duplicates_module
 from tripmart.llm.decontamination import leaked_items
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.perfect_hash import PerfectHash
@@ -75,6 +76,23 @@ def test_near_duplicates(docs, empty, words):
     assert near_duplicates(empty, words).count() == 0
 
 
+def test_copies_of_one_original_are_not_all_compared(spark, monkeypatch):
+    """60 edited copies, made up for the test, are each like the original but hardly like each other."""
+    words = [f"word{k}" for k in range(400)]
+    copies = [" ".join("new" if k % 60 == i and k > 59 else w for k, w in enumerate(words)) for i in range(60)]
+    rows = list(enumerate([*copies[:30], " ".join(words), *copies[30:]]))
+    compared, compare = [], near_duplicates_module._compared
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return compare(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates_module, "_compared", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(compared) <= 4 * len(rows)
+
+
 def test_repeated_passages(docs, empty):
     rows = remove_repeats(docs, length=400).collect()
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows}
