@@ -26,7 +26,7 @@ from tripmart.llm.secret_scan import find_candidates, scan_secrets, with_feature
 from tripmart.llm.shard_tree import shard_documents
 from tripmart.llm.statistics import text_statistics
 from tripmart.llm.suffix_array import common_prefixes, suffix_array
-from tripmart.llm.token_shards import read_tokens, token_documents, write_token_shards
+from tripmart.llm.token_shards import Encoder, read_tokens, token_documents, write_token_shards
 
 RANDOM = random.Random(3)
 VOCABULARY = ["the", "of", "And", "river", "straße", "año", "blue", "stone", "winter", "a", "light", "from"] + [f"w{k}" for k in range(90)]
@@ -163,6 +163,22 @@ def test_token_shards_round_trip(spark, docs, scratch_dir, monkeypatch):
     assert found == {k: tokens[k] for k in (100, 107, 131)}
 
 
+def test_new_words_reach_the_tokenizer_in_few_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, sent = Tokenizer.from_file(file), []
+
+    class Counting:
+        def __getattr__(self, name):
+            return lambda texts, **options: sent.extend(texts) or getattr(plain, name)(texts, **options)
+
+    encoder = Encoder(plain.to_str(), by_word=True)
+    encoder.tokenizer = Counting()
+    texts = ["", " \t", " ".join(f"don't{k}é, İ{k}" for k in range(1000)), "don't7é,\nÅ \x1fx\x1c y\x85z"]
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(found, "<u4").tolist() for found in encoder.encode(texts)] == expected
+    assert len(sent) < 20
+
+
 def test_perfect_hash():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 62, 5000, dtype=np.uint64))
     built = PerfectHash.build(keys)
