@@ -93,6 +93,23 @@ def test_copies_of_one_original_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) <= 4 * len(rows)
 
 
+def test_pairs_come_out_of_one_shared_posting(spark):
+    sketch = {c: 5 for c in near_duplicates_module._SKETCH}
+    rows = [
+        {"value": value, "id": k, "component": min(k, 3), "largest": 3, "posted": [7, 8, 9], **sketch}
+        for value in (7, 8, 9)
+        for k in range(1, 6)
+    ]
+    pairs = near_duplicates_module._pairs_apart(spark.createDataFrame(rows), 15, 0.8)
+    assert sorted(tuple(r) for r in pairs.collect()) == [(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 4), (2, 5)]
+
+
+def test_only_texts_of_pairs_are_moved(spark, docs):
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    compared = near_duplicates_module._compared(pairs, docs.selectExpr("doc_id AS id", "text"), 2)
+    assert "LeftSemi, BuildRight" in compared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passages(docs, empty):
     rows = remove_repeats(docs, length=400).collect()
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows}
